@@ -98,19 +98,16 @@ def kmeanspp_seeds(points: DataFrame, regions: list[str], params: StudyParams) -
     exponential race, so the draw is one min_by aggregation. The first k
     seeds of the k_max-seed sequence seed every k.
     """
-    spark = points.sparkSession
     first = (points.withColumn("_u", _unit_hash(params.seed, 0))
              .groupBy("region").agg(F.min_by(F.struct(*FEATURES), F.col("_u")).alias("c"))
              .collect())
     seeds = {r["region"]: [tuple(float(x) for x in r["c"])] for r in first}
     for step in range(1, params.k_max):
-        rows = [(reg, i, *c) for reg, cs in seeds.items() for i, c in enumerate(cs)]
-        cent = spark.createDataFrame(rows, "region string, i int, " + ", ".join(f"c{j} double" for j in range(4)))
-        cent = cent.groupBy("region").agg(F.collect_list(F.struct(*[f"c{j}" for j in range(4)])).alias("cs"))
-        d2 = F.array_min(F.transform(F.col("cs"), lambda c: _sq_dist(
-            [c[f"c{j}"] for j in range(4)], [F.col(f) for f in FEATURES])))
+        cent = F.broadcast(_centroid_frame(
+            points.sparkSession, {(reg, 0): c for reg, c in seeds.items()}).drop("k"))
+        d2 = _nearest(F.col("cs"))["d"]
         race = F.try_divide(-F.log(_unit_hash(params.seed, step)), F.col("w") * d2)
-        pick = (points.join(F.broadcast(cent), "region")
+        pick = (points.join(cent, "region")
                 .withColumn("_d2", d2).where(F.col("_d2") > 0)
                 .withColumn("_r", race)
                 .groupBy("region").agg(F.min_by(F.struct(*FEATURES), F.col("_r")).alias("c"))
@@ -120,20 +117,27 @@ def kmeanspp_seeds(points: DataFrame, regions: list[str], params: StudyParams) -
     return seeds
 
 
+_CENT = ("region string, k int, "
+         "cs array<struct<label: int, c0: double, c1: double, c2: double, c3: double>>")
+
+
 def _centroid_frame(spark: SparkSession, cents: dict) -> DataFrame:
-    rows = [(reg, k, lab, *c) for (reg, k), cs in cents.items() for lab, c in enumerate(cs)]
-    df = spark.createDataFrame(
-        rows, "region string, k int, label int, " + ", ".join(f"c{j} double" for j in range(4)))
-    return df.groupBy("region", "k").agg(
-        F.collect_list(F.struct("label", *[f"c{j}" for j in range(4)])).alias("cs"))
+    """A local table of centroid lists, one row per (region, k); at most
+    regions x (k_max - k_min + 1) rows, so it is broadcast."""
+    rows = [(reg, k, [(lab, *c) for lab, c in enumerate(cs)]) for (reg, k), cs in cents.items()]
+    return spark.createDataFrame(rows, _CENT)
 
 
-def _assign(pk: DataFrame, cent: DataFrame) -> DataFrame:
-    """Nearest centroid per (point, k); distance ties go to the lower label."""
-    near = F.array_min(F.transform(F.col("cs"), lambda c: F.struct(
+def _nearest(cs) -> F.Column:
+    return F.array_min(F.transform(cs, lambda c: F.struct(
         _sq_dist([c[f"c{j}"] for j in range(4)], [F.col(f) for f in FEATURES]).alias("d"),
         c["label"].alias("label"))))
-    return pk.join(F.broadcast(cent), ["region", "k"]).withColumn("label", near["label"]).drop("cs")
+
+
+def _assign(pk: DataFrame, cents: dict) -> DataFrame:
+    """Nearest centroid per (point, k); distance ties go to the lower label."""
+    cent = F.broadcast(_centroid_frame(pk.sparkSession, cents))
+    return pk.join(cent, ["region", "k"]).withColumn("label", _nearest(F.col("cs"))["label"]).drop("cs")
 
 
 def lloyd(points: DataFrame, grid: DataFrame, seeds: dict, params: StudyParams):
@@ -141,13 +145,13 @@ def lloyd(points: DataFrame, grid: DataFrame, seeds: dict, params: StudyParams):
     (centroids rounded to 9 decimals) or max_iter. An empty cluster keeps its
     centroid. Returns (assigned points, centroids, rounds)."""
     spark = points.sparkSession
-    pk = points.join(F.broadcast(grid), "region")
     pairs = [(r["region"], r["k"]) for r in grid.collect()]
+    grid = spark.createDataFrame(pairs, "region string, k int")
+    pk = points.join(F.broadcast(grid), "region")
     cents = {(reg, k): [tuple(round(x, ROUND) for x in c) for c in seeds[reg][:k]] for reg, k in pairs}
     rounds = 0
     for rounds in range(1, params.max_iter + 1):
-        cent = _centroid_frame(spark, cents)
-        sums = (_assign(pk, cent).groupBy("region", "k", "label")
+        sums = (_assign(pk, cents).groupBy("region", "k", "label")
                 .agg(F.sum("w").alias("n"), *[F.sum(F.col(f) * F.col("w")).alias(f) for f in FEATURES])
                 .collect())
         new = {key: list(cs) for key, cs in cents.items()}
@@ -163,8 +167,7 @@ def lloyd(points: DataFrame, grid: DataFrame, seeds: dict, params: StudyParams):
     for key, cs in cents.items():
         order = sorted(range(len(cs)), key=lambda i: (cs[i], i))
         final[key] = [cs[i] for i in order]
-    cent = _centroid_frame(spark, final)
-    return _assign(pk, cent), final, rounds
+    return _assign(pk, final), final, rounds
 
 
 def kmeans_by_region(scaled: DataFrame, params: StudyParams) -> tuple[DataFrame, DataFrame, dict]:
@@ -177,9 +180,12 @@ def kmeans_by_region(scaled: DataFrame, params: StudyParams) -> tuple[DataFrame,
     if not regions:
         empty = spark.createDataFrame([], CENTROIDS)
         return points.limit(0).withColumn("k", F.lit(0)).withColumn("label", F.lit(0)), empty, {}
-    pts = points.join(F.broadcast(grid.select("region").distinct()), "region")
+    # The points are read by every seeding step and Lloyd round: checkpoint
+    # them once (a reliable copy in the checkpoint folder, lineage cut).
+    pts = points.join(F.broadcast(grid.select("region").distinct()), "region").checkpoint(eager=True)
     seeds = kmeanspp_seeds(pts, regions, params)
     assigned, cents, rounds = lloyd(pts, grid, seeds, params)
+    assigned = assigned.checkpoint(eager=True)
     sizes = assigned.groupBy("region", "k", "label").agg(F.sum("w").alias("members"))
     rows = [(reg, k, lab, *c, rounds) for (reg, k), cs in cents.items() for lab, c in enumerate(cs)]
     table = spark.createDataFrame(rows, CENTROIDS_NO_MEMBERS) \

@@ -292,7 +292,7 @@ def _fits(spark: SparkSession, root: str):
     s = study(spark, root)
     scaled = clustering.minmax_scale_by_region(_checkpointed_features(s), s.params.min_region_rows)
     assigned, centroids, _ = clustering.kmeans_by_region(scaled, s.params)
-    return s, scaled, assigned.checkpoint(eager=True), centroids
+    return s, scaled, assigned, centroids
 
 
 def kmeans_by_region(spark: SparkSession, root: str) -> DataFrame:
