@@ -1,2 +1,108 @@
-def stream_link_counts(spark, root):
-    raise NotImplementedError
+"""Per-DOI link counts kept current as link responses land.
+
+For each (request_key, mode) with a status-200 response, the result holds
+the number of links of its usable response (the status-200 rows of the
+lowest attempt, then the earliest fetched_at): `links` counts rows whose
+far-side identifier list (citing for `citations`, cited for `references`)
+is non-empty, `doi_links` those among them holding a `doi:` token.
+
+The stream drops landed copies by response_id in the state store (RocksDB
+when the session names it), so a copy arriving in any later micro-batch
+counts once. Each micro-batch is pre-aggregated per response group
+(key, mode, attempt, fetched_at) with a map-side partial aggregation, so
+the hot DOI never lands whole in one task, and then merged into a keyed
+table: a better (lower) response group replaces the stored one, the same
+group adds its counts, a worse one is ignored. The result therefore does
+not depend on the arrival order or on how files are split into batches.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType,
+                               TimestampType)
+
+from citescope.functions import has_doi
+from citescope.operators.links import related_value
+from citescope.schemas import LANDED
+from citescope.sources.landed import table_path
+from citescope.streaming.keyed_table import KeyedTable
+from citescope.streaming.source import read_landed_stream, stream_home
+
+KEYS = ["request_key", "mode"]
+STATE = StructType([
+    StructField("request_key", StringType()),
+    StructField("mode", StringType()),
+    StructField("attempt", IntegerType()),
+    StructField("fetched_at", TimestampType()),
+    StructField("links", LongType()),
+    StructField("doi_links", LongType()),
+])
+RESULT_COLS = ["request_key", "mode", "links", "doi_links"]
+
+
+def response_group_counts(rows: DataFrame) -> DataFrame:
+    """Best response group per (request_key, mode) among `rows` (copies
+    already dropped): its attempt, fetched_at and link counts."""
+    value = related_value()
+    filled = value.isNotNull() & (value != "")
+    groups = (rows.where(F.col("status") == 200)
+              .groupBy(*KEYS, "attempt", "fetched_at")
+              .agg(F.count_if(filled).alias("links"),
+                   F.count_if(filled & F.coalesce(has_doi(value), F.lit(False))).alias("doi_links")))
+    best = F.min_by(F.struct("attempt", "fetched_at", "links", "doi_links"),
+                    F.struct("attempt", "fetched_at"))
+    return (groups.groupBy(*KEYS).agg(best.alias("b"))
+            .select(*KEYS, "b.attempt", "b.fetched_at",
+                    F.col("b.links").cast("long").alias("links"),
+                    F.col("b.doi_links").cast("long").alias("doi_links")))
+
+
+def combine(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Merge stored and new best groups of the same keys."""
+    o = old.select(*KEYS, F.struct("attempt", "fetched_at").alias("og"),
+                   F.col("links").alias("ol"), F.col("doi_links").alias("od"))
+    n = new.select(*KEYS, F.struct("attempt", "fetched_at").alias("ng"),
+                   F.col("links").alias("nl"), F.col("doi_links").alias("nd"))
+    j = o.join(n, KEYS, "full_outer")
+    take_new = F.col("og").isNull() | (F.col("ng").isNotNull() & (F.col("ng") < F.col("og")))
+    same = F.col("og").isNotNull() & F.col("ng").isNotNull() & (F.col("ng") == F.col("og"))
+    group = F.when(take_new, F.col("ng")).otherwise(F.col("og"))
+    return j.select(
+        *KEYS, group["attempt"].alias("attempt"), group["fetched_at"].alias("fetched_at"),
+        F.when(take_new, F.col("nl")).when(same, F.col("ol") + F.col("nl"))
+         .otherwise(F.col("ol")).alias("links"),
+        F.when(take_new, F.col("nd")).when(same, F.col("od") + F.col("nd"))
+         .otherwise(F.col("od")).alias("doi_links"))
+
+
+def link_counts(links: DataFrame) -> DataFrame:
+    """The same result computed in one batch over a whole landed table."""
+    return response_group_counts(links.dropDuplicates(["response_id"])).select(*RESULT_COLS)
+
+
+def run_link_counts(spark: SparkSession, source: str, home: str,
+                    max_files_per_trigger: int | None = None) -> KeyedTable:
+    """Process every file now in `source` and stop; a later call resumes
+    from the checkpoint in `home` and only reads files it has not seen."""
+    table = KeyedTable(spark, f"{home}/table", STATE, KEYS)
+
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        table.merge(response_group_counts(batch), batch_id, combine)
+
+    stream = (read_landed_stream(spark, source, LANDED["link_records"], max_files_per_trigger)
+              .dropDuplicates(["response_id"]))
+    query = (stream.writeStream.foreachBatch(merge_batch)
+             .option("checkpointLocation", f"{home}/checkpoint")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    return table
+
+
+def stream_link_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Run the link-count stream over the landed link responses and return
+    the current result table."""
+    source = table_path(root, "link_records")
+    table = run_link_counts(spark, source, stream_home(spark, "link_counts", source))
+    return table.read().select(*RESULT_COLS)
