@@ -201,54 +201,109 @@ CENTROIDS_NO_MEMBERS = StructType(
     + [StructField("rounds", IntegerType())])
 CENTROIDS = StructType(CENTROIDS_NO_MEMBERS.fields + [StructField("members", LongType())])
 
-_SUMS = StructType([StructField("region", StringType()), StructField("s", IntegerType()),
+_SUMS = StructType([StructField("region", StringType()), StructField("s", LongType()),
                     StructField("k", IntegerType()), StructField("label", IntegerType()),
                     StructField("dist", DoubleType())])
 
 
-def scored_points(assigned: DataFrame, limit: int, seed: int) -> DataFrame:
-    """The points whose silhouettes are computed: per region, all distinct
-    points when there are at most `limit`, else the `limit` points first in
-    a seeded hash order. At most `limit` rows per region."""
-    pts = assigned.select("region", "pid", "w", *FEATURES).distinct()
-    h = F.xxhash64(F.lit(seed), F.col("pid"))
-    order = Window.partitionBy("region").orderBy(h, F.col("pid"))
-    return pts.withColumn("s", F.row_number().over(order)).where(F.col("s") <= limit)
-
+def scored_points(assigned: DataFrame, block: int, seed: int,
+                  sample: int | None = None) -> DataFrame:
+    """Distinct points per region with `s` (the point id) and `blk`, the
+    block of scored points it belongs to.
 
-def silhouette_by_region(assigned: DataFrame, params: StudyParams, limit: int | None = None
+    A seeded hash gives each point a number u in [0, 1). Regions are cut
+    into ceil(d / block) blocks by u, so blocks hold about `block` points
+    and no step orders a whole region in one task. With `sample`, only
+    points with u < sample / d are kept (about `sample` per region, all of
+    a region that has no more), in one block.
+    """
+    pts = assigned.select("region", "pid", "w", *FEATURES).distinct()
+    sizes = pts.groupBy("region").agg(F.count("*").alias("d"))
+    u = F.pmod(F.xxhash64(F.lit(seed), F.col("pid")), F.lit(1 << 40)) / float(1 << 40)
+    pts = pts.join(F.broadcast(sizes), "region").withColumn("u", u)
+    if sample:
+        pts = pts.where(F.col("u") * F.col("d") < sample).withColumn("blk", F.lit(0).cast("long"))
+    else:
+        n_blocks = F.ceil(F.col("d") / F.lit(block))
+        pts = pts.withColumn("blk", F.floor(F.col("u") * n_blocks).cast("long"))
+    return pts.select("region", "pid", "w", *FEATURES, F.col("pid").alias("s"), "blk")
+
+
+def silhouette_by_region(assigned: DataFrame, params: StudyParams, sample: int | None = None
                          ) -> DataFrame:
     """(region, k, score, scored, points, sampled): mean Euclidean silhouette
     of each fit. A point alone in its cluster scores 0.
 
-    Exact when a region has at most `limit` distinct vectors; otherwise the
-    mean over a deterministic sample of `limit` of them (weighted by
-    multiplicity), marked sampled. Distances are exact Euclidean: for each
-    scored point, a is its mean distance to the other members of its
-    cluster, b the smallest mean distance to another cluster.
+    Exact by default: every distinct point of a region is scored. Scored
+    points go out in blocks of at most `params.silhouette_exact_limit` per
+    region; each block is broadcast and every point of the region streams
+    past it, so memory stays bounded whatever the region's size while the
+    work stays the exact quadratic sum. With `sample`, only a deterministic
+    hash sample of that many distinct points per region is scored (weighted
+    by multiplicity) and regions with more points are marked sampled.
+    For each scored point, a is its mean distance to the other members of
+    its cluster, b the smallest mean distance to another cluster.
     """
     spark = assigned.sparkSession
-    limit = limit or params.silhouette_exact_limit
+    block = sample or params.silhouette_exact_limit
     wide = (assigned.groupBy("region", "pid", "w", *FEATURES)
             .agg(F.sort_array(F.collect_list(F.struct("k", "label"))).alias("kl")))
-    scored_df = scored_points(assigned, limit, params.seed)
-    # Bounded: at most `limit` rows per region, and regions are a fixed handful.
-    scored_rows = scored_df.select("region", "s", *FEATURES).collect()
-    scored: dict = {}
-    for r in scored_rows:
-        scored.setdefault(r["region"], ([], []))
-        scored[r["region"]][0].append(r["s"])
-        scored[r["region"]][1].append([r[f] for f in FEATURES])
-    scored = {reg: (np.array(i), np.array(x, dtype=float)) for reg, (i, x) in scored.items()}
+    numbered = scored_points(assigned, block, params.seed, sample).checkpoint(eager=True)
     ks = {r["region"]: sorted(r["ks"]) for r in
           assigned.groupBy("region").agg(F.collect_set("k").alias("ks")).collect()}
-    bc_scored = spark.sparkContext.broadcast(scored)
     bc_ks = spark.sparkContext.broadcast(ks)
+    labels = wide.select("region", "w", *FEATURES,
+                         F.transform("kl", lambda e: e["label"]).alias("labels"))
+    top = numbered.agg(F.max("blk")).first()[0]
+    parts = []
+    for b in range(0 if top is None else top + 1):
+        chunk = numbered.where(F.col("blk") == b)
+        # Bounded: about `block` rows per region, and regions are a fixed handful.
+        scored: dict = {}
+        for r in chunk.select("region", "s", *FEATURES).collect():
+            scored.setdefault(r["region"], ([], []))
+            scored[r["region"]][0].append(r["s"])
+            scored[r["region"]][1].append([r[f] for f in FEATURES])
+        scored = {reg: (np.array(i), np.array(x, dtype=float)) for reg, (i, x) in scored.items()}
+        parts.append(labels.mapInPandas(_distance_sums(spark.sparkContext.broadcast(scored),
+                                                       bc_ks), _SUMS))
+    if not parts:
+        return spark.createDataFrame([], "region string, k int, score double, scored long, "
+                                         "points long, sampled boolean")
+    sums = parts[0]
+    for p in parts[1:]:
+        sums = sums.unionByName(p)
+    sums = sums.groupBy("region", "s", "k", "label").agg(F.sum("dist").alias("dist"))
+    sizes = assigned.groupBy("region", "k", "label").agg(F.sum("w").alias("n"))
+    own = numbered.join(assigned.select("region", "pid", "k", "label"), ["region", "pid"]) \
+        .select("region", "s", "w", "k", F.col("label").alias("own"))
+    per = (sums.join(sizes, ["region", "k", "label"])
+           .join(own, ["region", "s", "k"])
+           .groupBy("region", "s", "k", "w")
+           .agg(F.max(F.when(F.col("label") == F.col("own"),
+                             F.struct(F.col("n"), F.col("dist")))).alias("mine"),
+                F.min(F.when(F.col("label") != F.col("own"), F.col("dist") / F.col("n"))).alias("b")))
+    a = F.try_divide(F.col("mine.dist"), F.col("mine.n") - 1)
+    sil = (F.when(F.col("mine.n") <= 1, F.lit(0.0))
+           .otherwise(F.coalesce(F.try_divide(F.col("b") - a, F.greatest(a, F.col("b"))), F.lit(0.0))))
+    counts = assigned.groupBy("region").agg(F.countDistinct("pid").alias("d"))
+    n_points = assigned.groupBy("region", "k").agg(F.sum("w").alias("points"))
+    sampled = (F.col("d") > sample) if sample else F.lit(False)
+    return (per.withColumn("sil", sil)
+            .groupBy("region", "k")
+            .agg((F.sum(F.col("sil") * F.col("w")) / F.sum("w")).alias("score"),
+                 F.count("*").alias("scored"))
+            .join(n_points, ["region", "k"]).join(counts, "region")
+            .select("region", "k", "score", "scored", F.col("points").cast("long"),
+                    sampled.alias("sampled")))
+
+
+def _distance_sums(bc_scored, bc_ks):
+    """A mapInPandas function: for each batch of points, add w * distance to
+    every broadcast scored point of the batch's region, binned by
+    (k, label); emit the sums once per partition."""
     feats = list(FEATURES)
 
-    # Defined here so that it ships with its task by value: for each batch of
-    # points, add w * distance to every scored point of the batch's region,
-    # binned by (k, label); emit the sums once per partition.
     def run(batches):
         sc_all, ks_all = bc_scored.value, bc_ks.value
         acc = {}
@@ -280,35 +335,12 @@ def silhouette_by_region(assigned: DataFrame, params: StudyParams, limit: int |
             n_s = len(s_idx)
             yield pd.DataFrame({
                 "region": reg,
-                "s": np.repeat(s_idx, len(ks_col)).astype("int32"),
+                "s": np.repeat(s_idx, len(ks_col)).astype("int64"),
                 "k": np.tile(ks_col, n_s).astype("int32"),
                 "label": np.tile(lab_col, n_s).astype("int32"),
                 "dist": total.reshape(-1)})
 
-    labels = wide.select("region", "w", *FEATURES, F.transform("kl", lambda e: e["label"]).alias("labels"))
-    sums = (labels.mapInPandas(run, _SUMS)
-            .groupBy("region", "s", "k", "label").agg(F.sum("dist").alias("dist")))
-    sizes = assigned.groupBy("region", "k", "label").agg(F.sum("w").alias("n"))
-    own = scored_df.join(assigned.select("region", "pid", "k", "label"), ["region", "pid"]) \
-        .select("region", "s", "w", "k", F.col("label").alias("own"))
-    per = (sums.join(sizes, ["region", "k", "label"])
-           .join(own, ["region", "s", "k"])
-           .groupBy("region", "s", "k", "w")
-           .agg(F.max(F.when(F.col("label") == F.col("own"),
-                             F.struct(F.col("n"), F.col("dist")))).alias("mine"),
-                F.min(F.when(F.col("label") != F.col("own"), F.col("dist") / F.col("n"))).alias("b")))
-    a = F.try_divide(F.col("mine.dist"), F.col("mine.n") - 1)
-    sil = (F.when(F.col("mine.n") <= 1, F.lit(0.0))
-           .otherwise(F.coalesce(F.try_divide(F.col("b") - a, F.greatest(a, F.col("b"))), F.lit(0.0))))
-    counts = assigned.groupBy("region").agg(F.countDistinct("pid").alias("d"))
-    n_points = assigned.groupBy("region", "k").agg(F.sum("w").alias("points"))
-    return (per.withColumn("sil", sil)
-            .groupBy("region", "k")
-            .agg((F.sum(F.col("sil") * F.col("w")) / F.sum("w")).alias("score"),
-                 F.count("*").alias("scored"))
-            .join(n_points, ["region", "k"]).join(counts, "region")
-            .select("region", "k", "score", "scored", F.col("points").cast("long"),
-                    (F.col("d") > limit).alias("sampled")))
+    return run
 
 
 def select_best_k(scores: DataFrame) -> DataFrame:

@@ -320,11 +320,11 @@ SAMPLE_SIZE = 200
 
 
 def sampled_silhouette_by_region(spark: SparkSession, root: str) -> DataFrame:
-    """Silhouettes estimated on a deterministic sample of SAMPLE_SIZE
-    distinct points per region (exact where a region has no more), beside
-    the exact score."""
+    """Silhouettes estimated on a deterministic hash sample of about
+    SAMPLE_SIZE distinct points per region (all of them where a region has
+    no more), beside the exact score."""
     s, _, assigned, _ = _fits(spark, root)
-    est = clustering.silhouette_by_region(assigned, s.params, limit=SAMPLE_SIZE)
+    est = clustering.silhouette_by_region(assigned, s.params, sample=SAMPLE_SIZE)
     exact = clustering.silhouette_by_region(assigned, s.params).select(
         "region", "k", F.col("score").alias("exact_score"))
     return est.join(exact, ["region", "k"])
