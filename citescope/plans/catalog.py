@@ -22,7 +22,10 @@ from citescope.sources.landed import read_landed, response_status, usable_respon
 
 
 def study(spark: SparkSession, root: str) -> Study:
-    return Study(spark, root)
+    """A study for one output: nothing is persisted, so a query leaves no
+    cached blocks behind; within its single plan Spark reuses identical
+    subtrees (the shared usable-response scans) by itself."""
+    return Study(spark, root, persist=False)
 
 
 # Harvest ---------------------------------------------------------------------
