@@ -18,7 +18,7 @@ from citescope import schemas
 from citescope.operators import clustering, enrich, harvest, institutions, links, quality, views
 from citescope.plans.study import Study
 from citescope.sources import jsonio, store
-from citescope.sources.landed import read_landed, response_status, usable_responses
+from citescope.sources.landed import read_landed, response_status, stored_usable_responses
 
 
 def study(spark: SparkSession, root: str) -> Study:
@@ -128,8 +128,8 @@ def scan_work_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def study_free_pages(spark: SparkSession, root: str) -> DataFrame:
-    return usable_responses(read_landed(spark, root, "work_pages"), schemas.WORK_PAGE_BODY,
-                            ("request_key", "page"))
+    return stored_usable_responses(spark, root, "work_pages", schemas.WORK_PAGE_BODY,
+                                   ("request_key", "page"))
 
 
 def work_item_dates(spark: SparkSession, root: str) -> DataFrame:
@@ -142,7 +142,8 @@ _BODY_OF = {"work_records": schemas.WORK_RECORD_BODY, "venue_lookups": schemas.V
 
 def latest_usable_response(spark: SparkSession, root: str, table: str = "work_records") -> DataFrame:
     """Per request key of a lookup table: its usable response, or none."""
-    return response_status(read_landed(spark, root, table), _BODY_OF[table])
+    return response_status(read_landed(spark, root, table),
+                           stored_usable_responses(spark, root, table, _BODY_OF[table]))
 
 
 def harvest_manifest(spark: SparkSession, root: str) -> DataFrame:
@@ -208,7 +209,7 @@ def classify_country_region(spark: SparkSession, root: str) -> DataFrame:
     """Every first-institution country code of usable work records, with its
     region and the authorships that carry it."""
     from citescope.functions import classify_region
-    recs = usable_responses(read_landed(spark, root, "work_records"), schemas.WORK_RECORD_BODY)
+    recs = stored_usable_responses(spark, root, "work_records", schemas.WORK_RECORD_BODY)
     codes = recs.select(F.explode("record.authorships").alias("a")) \
         .select(F.get(F.col("a.institutions"), 0)["country_code"].alias("country"))
     return codes.groupBy("country").agg(F.count("*").alias("authorships")) \

@@ -23,7 +23,7 @@ from citescope.config import StudyParams, checkpoint_dir
 from citescope.operators import (clustering, enrich, harvest, institutions, links, quality,
                                  ranking, views)
 from citescope.sources import jsonio, ledgers
-from citescope.sources.landed import read_landed, usable_responses
+from citescope.sources.landed import read_landed, stored_usable_responses
 
 _BASE_CACHE: dict[tuple[str, str], str] = {}
 
@@ -88,21 +88,23 @@ class Study:
     @cached_property
     def pages(self) -> DataFrame:
         """Usable response per (journal ISSN, page)."""
-        return self.keep(usable_responses(self.landed("work_pages"), schemas.WORK_PAGE_BODY,
-                                ("request_key", "page")))
+        return stored_usable_responses(self.spark, self.root, "work_pages",
+                                       schemas.WORK_PAGE_BODY, ("request_key", "page"))
 
     @cached_property
     def records(self) -> DataFrame:
         """Usable work record per DOI."""
-        return self.keep(usable_responses(self.landed("work_records"), schemas.WORK_RECORD_BODY))
+        return stored_usable_responses(self.spark, self.root, "work_records",
+                                       schemas.WORK_RECORD_BODY)
 
     @cached_property
     def venues(self) -> DataFrame:
-        return self.keep(usable_responses(self.landed("venue_lookups"), schemas.VENUE_BODY))
+        return stored_usable_responses(self.spark, self.root, "venue_lookups", schemas.VENUE_BODY)
 
     @cached_property
     def journals(self) -> DataFrame:
-        return self.keep(usable_responses(self.landed("journal_lookups"), schemas.JOURNAL_BODY))
+        return stored_usable_responses(self.spark, self.root, "journal_lookups",
+                                       schemas.JOURNAL_BODY)
 
     # Window ------------------------------------------------------------------
 

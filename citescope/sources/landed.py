@@ -9,13 +9,16 @@ picking one winner per key also drops the copies.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StringType, StructType
 
+from citescope.config import checkpoint_dir
 from citescope.schemas import CORRUPT, LANDED
+from citescope.sources.jsonio import committed
 
 ORDER = ("attempt", "fetched_at", "response_id")
 
@@ -73,13 +76,43 @@ def usable_responses(landed: DataFrame, schema: StructType,
             .select(*cols, "u.response_id", "u.attempt", "u.fetched_at", "u.record"))
 
 
-def response_status(landed: DataFrame, schema: StructType) -> DataFrame:
-    """Per distinct request_key: whether a usable response exists, that
-    response's id, attempt and fetched_at, and the distinct attempts tried."""
+def landed_signature(spark: SparkSession, root: str, name: str, extra: str = "") -> str:
+    """A digest of a landed table's files (names, sizes, modification times),
+    so that anything derived from it is recomputed when new files land."""
+    path = table_path(root, name)
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = sorted(f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}"
+                   for st in fs.listStatus(p))
+    text = "|".join([fs.makeQualified(p).toString(), *files, extra])
+    return hashlib.sha1(text.encode()).hexdigest()[:20]
+
+
+def stored_usable_responses(spark: SparkSession, root: str, name: str, schema: StructType,
+                            keys: Sequence[str] = ("request_key",)) -> DataFrame:
+    """`usable_responses` of a landed table, parsed once and kept as Parquet.
+
+    JSON bodies are parsed a single time per version of the landed files;
+    every later job reads the columnar parsed records, and Parquet's nested
+    column pruning reads only the fields a job uses. The table lives under
+    the session's checkpoint directory, named by the landed files' digest.
+    """
+    sig = landed_signature(spark, root, name, f"{schema.simpleString()}|{','.join(keys)}")
+    out = f"{checkpoint_dir(spark)}/citescope/usable/{name}-{sig}"
+    if not committed(spark, out):
+        usable_responses(read_landed(spark, root, name), schema, keys) \
+            .write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def response_status(landed: DataFrame, usable: DataFrame) -> DataFrame:
+    """Per distinct request_key of `landed`: whether a usable response exists
+    (a row of `usable`, the result of `usable_responses`), that response's
+    id, attempt and fetched_at, and the distinct attempts tried."""
     keys = landed.groupBy("request_key").agg(
         F.count_distinct("attempt").alias("tries"))
-    usable = usable_responses(landed, schema).select(
-        "request_key", "response_id", "attempt", "fetched_at")
+    usable = usable.select("request_key", "response_id", "attempt", "fetched_at")
     return (keys.join(usable, "request_key", "left")
             .select("request_key",
                     F.col("response_id").isNotNull().alias("usable"),
