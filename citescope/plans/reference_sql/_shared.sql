@@ -93,4 +93,121 @@ journal_map AS (
   FROM (SELECT DISTINCT related_doi AS doi FROM base_links WHERE related_doi IS NOT NULL) r
   LEFT JOIN venues_usable v ON v.request_key = r.doi
   LEFT JOIN records_usable w ON w.request_key = r.doi
+),
+record_authorships AS (
+  SELECT request_key AS doi,
+         CASE WHEN json_type(json_extract(body, '$.open_access')) = 'OBJECT'
+                   AND json_exists(body, '$.open_access.oa_status')
+              THEN json_extract_string(body, '$.open_access.oa_status')
+              ELSE 'unknown' END AS oa_status,
+         CAST(json_extract(body, '$.authorships') AS JSON[]) AS arr
+  FROM records_usable WHERE json_type(json_extract(body, '$.authorships')) = 'ARRAY'
+),
+authorships AS (
+  SELECT doi, oa_status, unnest(generate_series(0, len(arr) - 1)) AS pos, unnest(arr) AS au
+  FROM record_authorships WHERE len(arr) > 0
+),
+author_cols AS (
+  SELECT doi, pos, oa_status,
+         json_extract_string(au, '$.author.display_name') AS author_name,
+         json_extract_string(au, '$.author_position') AS author_position,
+         json_extract_string(au, '$.author.orcid') AS orcid,
+         json_extract_string(au, '$.institutions[0].display_name') AS affiliation,
+         json_extract_string(au, '$.institutions[0].country_code') AS country,
+         json_extract_string(au, '$.author.id') AS author_id
+  FROM authorships
+),
+base_authors AS (
+  SELECT a.doi, a.published_date, a.issn, c.oa_status, a.type, c.author_name, c.author_position,
+         c.orcid, c.affiliation, c.country, c.author_id
+  FROM base_articles a JOIN author_cols c ON a.doi = c.doi
+),
+ranking AS (
+  SELECT journal, issn, "references", citations, "references" + citations AS total_score,
+         CAST(row_number() OVER (ORDER BY "references" + citations DESC,
+                                          journal COLLATE "C", issn COLLATE "C") AS INTEGER) AS rank
+  FROM (SELECT m.journal, m.issn,
+               count(*) FILTER (WHERE l.mode = 'references') AS "references",
+               count(*) FILTER (WHERE l.mode = 'citations') AS citations
+        FROM base_links l JOIN journal_map m ON l.related_doi = m.doi
+        WHERE m.journal IS NOT NULL AND m.issn IS NOT NULL
+        GROUP BY ALL)
+),
+top AS (
+  SELECT CAST(row_number() OVER (ORDER BY rank) AS INTEGER) AS position,
+         journal, issn, "references", citations, total_score
+  FROM ranking WHERE NOT contains(issn, (SELECT issn FROM base))
+  ORDER BY rank LIMIT 10
+),
+valid AS (
+  SELECT s AS issn, CAST(min(position) AS INTEGER) AS first_position
+  FROM (SELECT regexp_replace(issn, '^\s+|\s+$', '', 'g') AS s, position FROM top)
+  WHERE s IS NOT NULL AND s <> '' AND lower(s) <> 'unknown issn'
+  GROUP BY s
+),
+comp_articles AS (
+  SELECT v.issn AS source_issn, i.doi,
+         CASE WHEN i.y IS NULL THEN NULL
+              ELSE concat_ws('-', CAST(i.y AS VARCHAR), CAST(i.m AS VARCHAR), CAST(i.d AS VARCHAR))
+         END AS published_date,
+         i.issn, i.type
+  FROM item_dates i JOIN valid v ON i.request_key = v.issn
+  WHERE i.y IS NULL OR i.y BETWEEN 2021 AND 2025
+),
+comp_authors AS (
+  SELECT a.source_issn, a.doi, a.published_date, a.issn, c.oa_status, a.type, c.author_name,
+         c.author_position, c.orcid, c.affiliation, c.country, c.author_id
+  FROM comp_articles a JOIN author_cols c ON a.doi = c.doi
+),
+titles AS (
+  SELECT request_key AS issn, NULLIF(json_extract_string(body, '$.message.title'), '') AS title
+  FROM (SELECT DISTINCT * FROM journal_lookups)
+  WHERE status = 200 AND body IS NOT NULL AND json_valid(body)
+  QUALIFY row_number() OVER (PARTITION BY request_key ORDER BY attempt, fetched_at, response_id) = 1
+),
+link_counts AS (
+  SELECT related_doi, count(*) FILTER (WHERE mode = 'citations') AS cites,
+         count(*) FILTER (WHERE mode = 'references') AS referenced
+  FROM base_links GROUP BY related_doi
+),
+all_authors AS (
+  SELECT doi, published_date, issn, oa_status, type, author_name, author_position, orcid,
+         affiliation, country, author_id, source_issn FROM comp_authors
+  UNION ALL
+  SELECT doi, published_date, issn, oa_status, type, author_name, author_position, orcid,
+         affiliation, country, author_id, NULL FROM base_authors
+),
+fanned AS (
+  SELECT u.doi, u.published_date,
+         CASE WHEN u.issn IS NULL THEN NULL ELSE regexp_replace(p.piece, '^\s+|\s+$', '', 'g') END AS issn,
+         u.oa_status, u.type, u.author_name, u.author_position, u.orcid, u.affiliation, u.country,
+         u.author_id, u.source_issn,
+         -- World regions of country codes; every other value, null included, is 'Other'.
+         CASE WHEN u.country = 'CN' THEN 'China (CN)'
+              WHEN u.country IN ('KR', 'IN') THEN 'Korea & India'
+              WHEN u.country IN ('AT', 'AU', 'BE', 'CA', 'CH', 'DE', 'DK', 'ES', 'FI', 'FR', 'GB',
+                                 'IE', 'IL', 'IT', 'JP', 'NL', 'NO', 'SE', 'SG', 'US')
+                THEN 'High-Income Research Countries'
+              WHEN u.country IN ('AE', 'AR', 'BD', 'BG', 'BR', 'CL', 'CM', 'CO', 'CZ', 'DZ', 'EE',
+                                 'EG', 'ET', 'FJ', 'GR', 'HK', 'HR', 'HU', 'ID', 'IQ', 'IR', 'IS',
+                                 'JO', 'KW', 'KZ', 'LB', 'LK', 'LT', 'LU', 'LV', 'MO', 'MT', 'MX',
+                                 'MY', 'NZ', 'OM', 'PE', 'PH', 'PK', 'PL', 'PR', 'PT', 'QA', 'RO',
+                                 'RS', 'RU', 'SA', 'SI', 'SK', 'TH', 'TN', 'TR', 'UA', 'UY', 'VE',
+                                 'VN', 'ZA')
+                THEN 'Emerging/Transition Countries'
+              ELSE 'Other' END AS region,
+         coalesce(lc.cites, 0) AS cites, coalesce(lc.referenced, 0) AS referenced
+  FROM all_authors u
+  LEFT JOIN link_counts lc ON lc.related_doi = u.doi
+  CROSS JOIN LATERAL (SELECT unnest(CASE WHEN u.issn IS NULL THEN [NULL::VARCHAR]
+                                         ELSE string_split(u.issn, ',') END) AS piece) p
+),
+base_author_ids AS (SELECT DISTINCT author_id FROM fanned WHERE issn = (SELECT issn FROM base)),
+final_rows AS (
+  SELECT f.*,
+         CASE WHEN EXISTS (SELECT 1 FROM base_author_ids b
+                           WHERE b.author_id IS NOT DISTINCT FROM f.author_id)
+              THEN 'yes' ELSE 'no' END AS journal_author,
+         t.title AS journal
+  FROM fanned f LEFT JOIN titles t ON t.issn = f.issn
 )

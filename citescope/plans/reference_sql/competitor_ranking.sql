@@ -1,12 +1 @@
-scores AS (
-  SELECT m.journal, m.issn,
-         count(*) FILTER (WHERE l.mode = 'references') AS "references",
-         count(*) FILTER (WHERE l.mode = 'citations') AS citations
-  FROM base_links l JOIN journal_map m ON l.related_doi = m.doi
-  WHERE m.journal IS NOT NULL AND m.issn IS NOT NULL
-  GROUP BY ALL
-)
-SELECT journal, issn, "references", citations, "references" + citations AS total_score,
-       CAST(row_number() OVER (ORDER BY "references" + citations DESC,
-                                        journal COLLATE "C", issn COLLATE "C") AS INTEGER) AS rank
-FROM scores
+SELECT journal, issn, "references", citations, total_score, rank FROM ranking
