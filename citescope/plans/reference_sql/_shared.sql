@@ -89,7 +89,12 @@ journal_map AS (
          CASE WHEN coalesce(json_array_length(json_extract(v.body, '$.message."container-title"')), 0) > 0
                 THEN json_extract_string(v.body, '$.message.ISSN[0]')
               WHEN coalesce(length(json_extract_string(w.body, '$.host_venue.display_name')), 0) > 0
-                THEN NULLIF(json_extract_string(w.body, '$.host_venue.issn_l'), '') END AS issn
+                THEN NULLIF(json_extract_string(w.body, '$.host_venue.issn_l'), '') END AS issn,
+         CASE WHEN coalesce(json_array_length(json_extract(v.body, '$.message."container-title"')), 0) > 0
+                THEN 'venue'
+              WHEN coalesce(length(json_extract_string(w.body, '$.host_venue.display_name')), 0) > 0
+                THEN 'work'
+              ELSE 'none' END AS source
   FROM (SELECT DISTINCT related_doi AS doi FROM base_links WHERE related_doi IS NOT NULL) r
   LEFT JOIN venues_usable v ON v.request_key = r.doi
   LEFT JOIN records_usable w ON w.request_key = r.doi
@@ -170,6 +175,20 @@ link_counts AS (
          count(*) FILTER (WHERE mode = 'references') AS referenced
   FROM base_links GROUP BY related_doi
 ),
+-- World regions of country codes; every other value, null included, is 'Other'.
+region_codes AS (
+  SELECT unnest(['CN']) AS code, 'China (CN)' AS region
+  UNION ALL SELECT unnest(['KR', 'IN']), 'Korea & India'
+  UNION ALL SELECT unnest(['AT', 'AU', 'BE', 'CA', 'CH', 'DE', 'DK', 'ES', 'FI', 'FR', 'GB', 'IE',
+                           'IL', 'IT', 'JP', 'NL', 'NO', 'SE', 'SG', 'US']),
+                   'High-Income Research Countries'
+  UNION ALL SELECT unnest(['AE', 'AR', 'BD', 'BG', 'BR', 'CL', 'CM', 'CO', 'CZ', 'DZ', 'EE', 'EG',
+                           'ET', 'FJ', 'GR', 'HK', 'HR', 'HU', 'ID', 'IQ', 'IR', 'IS', 'JO', 'KW',
+                           'KZ', 'LB', 'LK', 'LT', 'LU', 'LV', 'MO', 'MT', 'MX', 'MY', 'NZ', 'OM',
+                           'PE', 'PH', 'PK', 'PL', 'PR', 'PT', 'QA', 'RO', 'RS', 'RU', 'SA', 'SI',
+                           'SK', 'TH', 'TN', 'TR', 'UA', 'UY', 'VE', 'VN', 'ZA']),
+                   'Emerging/Transition Countries'
+),
 all_authors AS (
   SELECT doi, published_date, issn, oa_status, type, author_name, author_position, orcid,
          affiliation, country, author_id, source_issn FROM comp_authors
@@ -182,20 +201,7 @@ fanned AS (
          CASE WHEN u.issn IS NULL THEN NULL ELSE regexp_replace(p.piece, '^\s+|\s+$', '', 'g') END AS issn,
          u.oa_status, u.type, u.author_name, u.author_position, u.orcid, u.affiliation, u.country,
          u.author_id, u.source_issn,
-         -- World regions of country codes; every other value, null included, is 'Other'.
-         CASE WHEN u.country = 'CN' THEN 'China (CN)'
-              WHEN u.country IN ('KR', 'IN') THEN 'Korea & India'
-              WHEN u.country IN ('AT', 'AU', 'BE', 'CA', 'CH', 'DE', 'DK', 'ES', 'FI', 'FR', 'GB',
-                                 'IE', 'IL', 'IT', 'JP', 'NL', 'NO', 'SE', 'SG', 'US')
-                THEN 'High-Income Research Countries'
-              WHEN u.country IN ('AE', 'AR', 'BD', 'BG', 'BR', 'CL', 'CM', 'CO', 'CZ', 'DZ', 'EE',
-                                 'EG', 'ET', 'FJ', 'GR', 'HK', 'HR', 'HU', 'ID', 'IQ', 'IR', 'IS',
-                                 'JO', 'KW', 'KZ', 'LB', 'LK', 'LT', 'LU', 'LV', 'MO', 'MT', 'MX',
-                                 'MY', 'NZ', 'OM', 'PE', 'PH', 'PK', 'PL', 'PR', 'PT', 'QA', 'RO',
-                                 'RS', 'RU', 'SA', 'SI', 'SK', 'TH', 'TN', 'TR', 'UA', 'UY', 'VE',
-                                 'VN', 'ZA')
-                THEN 'Emerging/Transition Countries'
-              ELSE 'Other' END AS region,
+         coalesce((SELECT r.region FROM region_codes r WHERE r.code = u.country), 'Other') AS region,
          coalesce(lc.cites, 0) AS cites, coalesce(lc.referenced, 0) AS referenced
   FROM all_authors u
   LEFT JOIN link_counts lc ON lc.related_doi = u.doi
@@ -210,4 +216,11 @@ final_rows AS (
               THEN 'yes' ELSE 'no' END AS journal_author,
          t.title AS journal
   FROM fanned f LEFT JOIN titles t ON t.issn = f.issn
+),
+institution_works AS (
+  SELECT DISTINCT doi, affiliation, country,
+         TRY_CAST(regexp_extract(published_date, '^([0-9]{4})', 1) AS INTEGER) AS year
+  FROM final_rows
+  WHERE affiliation IS NOT NULL AND country IS NOT NULL AND doi IS NOT NULL
+    AND regexp_matches(published_date, '^[0-9]{4}')
 )
