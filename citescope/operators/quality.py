@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citescope.functions import guarded_percent
+from citescope.operators.ranking import valid_competitor_issns
 
 
 def _rate(df: DataFrame, if_zero: float) -> DataFrame:
@@ -73,12 +74,10 @@ def error_report(base_rate: DataFrame, coverage: DataFrame, pooled: DataFrame,
                          F.lit("all below").alias("issn"), "total", "failed", "error_percent")
     r3 = pooled.select(F.lit(3).alias("order"), F.lit("competitor average").alias("object"),
                        F.lit("all below").alias("issn"), "total", "failed", "error_percent")
-    pos = top.groupBy("issn").agg(F.min("position").alias("pos"))
+    pos = valid_competitor_issns(top).select("issn", F.col("first_position").alias("pos"))
     per = (rates.join(pos, "issn", "left").join(names, "issn", "left")
            .select("pos", F.coalesce("name", F.lit("Unknown")).alias("object"),
                    "issn", "total", "failed", "error_percent"))
-    # A cleaned ISSN whose raw ranking text differs has no position; it is
-    # ordered after the matched ones.
     order = Window.orderBy(F.col("pos").asc_nulls_last(), "issn")
     per = per.select((F.lit(3) + F.row_number().over(order)).cast("int").alias("order"),
                      "object", "issn", "total", "failed", "error_percent")

@@ -223,4 +223,19 @@ institution_works AS (
   FROM final_rows
   WHERE affiliation IS NOT NULL AND country IS NOT NULL AND doi IS NOT NULL
     AND regexp_matches(published_date, '^[0-9]{4}')
+),
+comp_missing AS (
+  SELECT DISTINCT a.source_issn, a.doi FROM comp_articles a
+  WHERE a.doi IS NOT NULL
+    AND a.source_issn IN (SELECT source_issn FROM comp_authors)
+    AND NOT EXISTS (SELECT 1 FROM comp_authors c
+                    WHERE c.source_issn = a.source_issn AND c.doi = a.doi)
+),
+report_names AS (
+  SELECT t.issn,
+         CASE WHEN t.issn IN (SELECT issn FROM final_rows WHERE issn IS NOT NULL)
+              THEN coalesce((SELECT any_value(f.journal) FROM final_rows f
+                             WHERE f.issn = t.issn AND f.journal IS NOT NULL), 'Unknown')
+              ELSE coalesce(t.journal, 'Unknown') END AS name
+  FROM (SELECT issn, arg_min(journal, position) AS journal FROM top GROUP BY issn) t
 )

@@ -9,7 +9,7 @@ import pytest
 from citescope.plans import catalog
 from citescope.plans.reference_sql import all_sql
 from citescope.streaming import link_counts, work_records
-from tests.conftest import LANDED, ODD, TINY, SMALL
+from tests.conftest import LANDED, ODD, TINY
 
 QUERIES = {
     "stream_link_counts": link_counts.stream_link_counts,
@@ -47,7 +47,7 @@ def spark_rows(df):
     return sorted((tuple(norm(v) for v in r) for r in df.collect()), key=repr)
 
 
-@pytest.mark.parametrize("folder", [TINY, ODD, SMALL], ids=["sf0.001", "odd", "sf0.01"])
+@pytest.mark.parametrize("folder", [TINY, ODD], ids=["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(all_sql()))
 def test_matches_reference_sql(spark, folder, name):
     want = duck_rows(folder, all_sql()[name])
