@@ -21,7 +21,7 @@ def related_value():
 def extract_link_dois(links: DataFrame) -> DataFrame:
     """Every landed link row (distinct response_id, non-null item) with its
     citing and cited identifier lists reduced to a DOI where one is present."""
-    rows = links.where(F.col("item").isNotNull()).dropDuplicates(["response_id"])
+    rows = links.where(F.col("item").isNotNull()).distinct()
     return rows.select(
         "response_id",
         extract_doi(F.col("citing")).alias("citing_doi"),

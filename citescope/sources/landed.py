@@ -130,7 +130,9 @@ def usable_link_rows(links: DataFrame) -> DataFrame:
     tenth of all rows) is split by AQE's skew handling instead of landing
     in one window partition.
     """
-    ok = links.where(F.col("status") == 200).dropDuplicates(["response_id"])
+    # Copies are identical in every column, so a plain distinct drops them
+    # with a hash aggregate (map-side combine) instead of a sort.
+    ok = links.where(F.col("status") == 200).distinct()
     best = (ok.groupBy("request_key", "mode")
             .agg(F.min(F.struct("attempt", "fetched_at")).alias("best")))
     return (ok.join(best, ["request_key", "mode"])

@@ -79,7 +79,7 @@ def combine(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def link_counts(links: DataFrame) -> DataFrame:
     """The same result computed in one batch over a whole landed table."""
-    return response_group_counts(links.dropDuplicates(["response_id"])).select(*RESULT_COLS)
+    return response_group_counts(links.distinct()).select(*RESULT_COLS)
 
 
 def run_link_counts(spark: SparkSession, source: str, home: str,
