@@ -83,6 +83,22 @@ def cluster_collaboration(clusters: DataFrame, edges: DataFrame) -> DataFrame:
                     "works", "edges"))
 
 
+def journal_trend_by_year(final: DataFrame) -> DataFrame:
+    """Per (journal, publication year): distinct works, authorship rows and
+    distinct institutions, the dashboard's trend lines. Rows are attributed
+    to the journal of their ISSN piece, so a work listed under two journals
+    counts for both; rows without a title or a year are left out."""
+    year = publication_year(F.col("published_date"))
+    inst = F.when(F.col("affiliation").isNotNull() & F.col("country").isNotNull(),
+                  F.struct("affiliation", "country"))
+    return (final.where(F.col("journal").isNotNull())
+            .select("journal", year.alias("year"), "doi", inst.alias("inst"))
+            .where(F.col("year").isNotNull())
+            .groupBy("journal", "year")
+            .agg(F.count_distinct("doi").alias("works"), F.count("*").alias("authorships"),
+                 F.count_distinct("inst").alias("institutions")))
+
+
 LEVELS = {0: "journal,year", 1: "journal", 2: "year", 3: ""}
 
 

@@ -350,6 +350,10 @@ def cluster_collaboration(spark: SparkSession, root: str) -> DataFrame:
     return views.cluster_collaboration(clusters, s.coauthorship_edges)
 
 
+def journal_trend_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return views.journal_trend_by_year(study(spark, root).final)
+
+
 def publication_cube(spark: SparkSession, root: str) -> DataFrame:
     return views.publication_cube(study(spark, root).final)
 

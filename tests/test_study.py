@@ -23,7 +23,7 @@ JOBS = [
     "journal_null_audit", "institution_publications", "institution_oa_share",
     "institution_leadership_share", "institution_journal_publications",
     "minmax_scale_by_region", "small_region_fallback", "top_institutions_by_year",
-    "coauthorship_edges", "publication_cube", "republish_journal_partitions",
+    "coauthorship_edges", "publication_cube", "journal_trend_by_year", "republish_journal_partitions",
     "failure_ledgers",
 ]
 
