@@ -1,12 +1 @@
-SELECT affiliation AS institution, country, count(DISTINCT doi) AS publications,
-       any_value(region) AS region,
-       CASE WHEN count(DISTINCT doi) = 0 THEN NULL
-            ELSE round_even(CAST(count(DISTINCT doi) FILTER (
-                   WHERE coalesce(oa_status NOT IN ('hybrid', 'closed'), true)) AS DOUBLE)
-                 / count(DISTINCT doi) * 1000, 0) / 1000 END AS oa_percentage,
-       round_even(CAST(count(*) FILTER (WHERE author_position IN ('first', 'last')) AS DOUBLE)
-                  / count(*) * 1000, 0) / 1000 AS leadership_percentage,
-       count(DISTINCT doi) FILTER (WHERE issn = (SELECT issn FROM base)) AS journal_publications
-FROM final_rows
-WHERE affiliation IS NOT NULL AND country IS NOT NULL
-GROUP BY affiliation, country
+SELECT * FROM features
