@@ -95,7 +95,7 @@ def run_study(spark: SparkSession, root: str, params: StudyParams | None = None,
                 break
     finally:
         s.release()
-    resumed = F.lit(False) if not done else F.col("stage").isin(sorted(done))
+    resumed = F.coalesce(F.col("stage").isin(sorted(done)), F.lit(False)) if done else F.lit(False)
     return read_log(spark, log_path).withColumn("resumed", resumed).orderBy("step")
 
 
