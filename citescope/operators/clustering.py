@@ -149,18 +149,23 @@ def lloyd(points: DataFrame, grid: DataFrame, seeds: dict, params: StudyParams):
     grid = spark.createDataFrame(pairs, "region string, k int")
     pk = points.join(F.broadcast(grid), "region")
     cents = {(reg, k): [tuple(round(x, ROUND) for x in c) for c in seeds[reg][:k]] for reg, k in pairs}
+    # A fit whose centroids did not move is at a fixed point (the same
+    # assignment gives the same centroids), so later rounds skip it; each
+    # round only reads the points of fits still moving.
+    active = set(cents)
     rounds = 0
     for rounds in range(1, params.max_iter + 1):
-        sums = (_assign(pk, cents).groupBy("region", "k", "label")
+        sums = (_assign(pk, {key: cents[key] for key in active})
+                .groupBy("region", "k", "label")
                 .agg(F.sum("w").alias("n"), *[F.sum(F.col(f) * F.col("w")).alias(f) for f in FEATURES])
                 .collect())
         new = {key: list(cs) for key, cs in cents.items()}
         for r in sums:
             new[(r["region"], r["k"])][r["label"]] = tuple(
                 round(r[f] / r["n"], ROUND) for f in FEATURES)
-        moved = new != cents
+        active = {key for key in active if new[key] != cents[key]}
         cents = new
-        if not moved:
+        if not active:
             break
     # Renumber labels by centroid order so labels do not depend on seeding.
     final = {}
