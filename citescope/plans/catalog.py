@@ -18,7 +18,8 @@ from citescope import schemas
 from citescope.operators import clustering, enrich, harvest, institutions, links, quality, views
 from citescope.plans.study import Study
 from citescope.sources import jsonio, store
-from citescope.sources.landed import read_landed, response_status, stored_usable_responses
+from citescope.sources.landed import (malformed_bodies, read_landed, response_status,
+                                      stored_usable_responses)
 
 
 def study(spark: SparkSession, root: str) -> Study:
@@ -146,6 +147,19 @@ def latest_usable_response(spark: SparkSession, root: str, table: str = "work_re
                            stored_usable_responses(spark, root, table, _BODY_OF[table]))
 
 
+def malformed_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed table and request key: status-200 responses whose body is
+    missing or does not parse. Such responses are never used (a later or
+    other attempt may be), and they never stop a job; this table counts them."""
+    out = None
+    for table, schema in [("work_pages", schemas.WORK_PAGE_BODY), *_BODY_OF.items()]:
+        bad = (malformed_bodies(read_landed(spark, root, table), schema)
+               .where(F.col("malformed") > 0)
+               .select(F.lit(table).alias("table"), "request_key", "malformed"))
+        out = bad if out is None else out.unionByName(bad)
+    return out
+
+
 def harvest_manifest(spark: SparkSession, root: str) -> DataFrame:
     return study(spark, root).manifest
 

@@ -56,7 +56,7 @@ def malformed_bodies(landed: DataFrame, schema: StructType,
     """Per key, the status-200 rows whose body is missing or does not parse."""
     rec = parse_body(F.col("body"), schema)
     bad = F.col("body").isNull() | rec.isNull() | rec[CORRUPT].isNotNull()
-    return (landed.where(F.col("status") == 200).dropDuplicates(["response_id"])
+    return (landed.where(F.col("status") == 200).distinct()
             .groupBy(*keys).agg(F.count_if(bad).alias("malformed")))
 
 

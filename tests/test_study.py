@@ -13,7 +13,7 @@ JOBS = [
     "harvest_base_articles", "harvest_base_authors", "harvest_links", "resolve_link_journals",
     "competitor_ranking", "top_competitors", "harvest_competitor_articles",
     "harvest_competitor_authors", "final_database", "error_report", "institution_features",
-    "scan_work_pages", "latest_usable_response", "harvest_manifest", "journal_harvest_status",
+    "scan_work_pages", "malformed_responses", "latest_usable_response", "harvest_manifest", "journal_harvest_status",
     "harvest_summary", "extract_link_dois", "related_dois", "doi_link_counts",
     "journal_link_counts", "venue_source_mix", "valid_competitor_issns", "journal_titles",
     "journal_author_flags", "report_journal_names", "citation_network",
