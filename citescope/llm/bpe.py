@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from citescope.llm.batches import parts
 from citescope.llm.lexicon import Lexicon
 
 #: How byte-level vocabularies cut text; {young} are characters that the
@@ -31,8 +32,8 @@ PIECES = (r"'s|'t|'re|'ve|'m|'ll|'d| ?[\p{{L}}--[{young}]]+| ?[\p{{N}}--[{young}
 WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 #: Lexicon: at most so many words of at most so many bytes.
 LEXICON_WORDS, LEXICON_BYTES = 65_536, 64
-#: A task encodes texts of about so many characters together, and remembers so many words.
-GROUP_CHARS, REMEMBERED = 2_000_000, 400_000
+#: A task encodes texts of about so many bytes together, and remembers so many words.
+GROUP_BYTES, REMEMBERED = 2_000_000, 400_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -177,7 +178,7 @@ def encode(docs: DataFrame, tokenizer_file: str, decode: bool = False) -> DataFr
         codec, lexicon = codec.prepared(), lexicon.mapped()
         known = {word: _packed([i]) for word, i in codec.special.items()}
         for batch in batches:
-            for part in _parts(batch):
+            for part in parts(batch, GROUP_BYTES):
                 texts = [codec.split(t.as_py() or "") for t in part["text"]]
                 if len(known) > REMEMBERED:
                     known = {word: _packed([i]) for word, i in codec.special.items()}
@@ -190,13 +191,3 @@ def encode(docs: DataFrame, tokenizer_file: str, decode: bool = False) -> DataFr
                     columns["decoded"] = pa.array([codec.decoded(np.frombuffer(p, "<u4")) for p in packed], pa.string())
                 yield pa.RecordBatch.from_arrays([*part.columns, *columns.values()], [*part.schema.names, *columns])
     return kept.mapInArrow(run, schema)
-
-
-def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Slices of about GROUP_CHARS characters; a longer text has one of its own."""
-    start, size = 0, 0
-    for i, text in enumerate(batch["text"]):
-        size += len(text.as_buffer() or b"") if text.is_valid else 0
-        if size >= GROUP_CHARS or i == len(batch) - 1:
-            yield batch.slice(start, i + 1 - start)
-            start, size = i + 1, 0

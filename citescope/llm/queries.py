@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citescope.llm import bpe, simhash
+from citescope.llm import bpe, mixing, recompression, sharding, simhash, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -29,3 +29,30 @@ def encoded_documents(spark: SparkSession, folder: str, tokenizer_file: str | No
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return bpe.encode(docs, file, decode=True).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the 50-word passages that an earlier one has."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return recompression.cut_repeats(docs, window=50).select(
+        "doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def mixture_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 16 shards of equal row counts, each with the whole corpus's mixture of sources."""
+    found = sharding.stratified_shards(_table(spark, folder, "documents"), shards=16)
+    return found.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                        F.lit(None).cast("int").alias("grown_shard"), "source")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every document in a mix of all sources, small sources raised above their share."""
+    return mixing.mixed_order(_table(spark, folder, "documents"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The expected severity of toxic language in every document, 0 to 2, and whether it is rejected."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = toxicity.severities(docs, toxicity.train(docs, _table(spark, folder, "labels")))
+    return found.select("doc_id", "severity", (F.col("severity") >= toxicity.REJECTED_FROM).alias("rejected"))
