@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citescope.llm import bpe, mixing, recompression, sharding, simhash, toxicity
+from citescope.llm import bpe, chat, fingerprints, mixing, quality, recompression, sharding, simhash, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -56,3 +56,18 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     found = toxicity.severities(docs, toxicity.train(docs, _table(spark, folder, "labels")))
     return found.select("doc_id", "severity", (F.col("severity") >= toxicity.REJECTED_FROM).alias("rejected"))
+
+
+def repaired_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation as a transcript with legal turns, and what its repair took."""
+    return chat.repaired(_table(spark, folder, "conversations"))
+
+
+def spot_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of all documents and of edited copies, and how alike they are."""
+    return fingerprints.fingerprints(_table(spark, folder, "documents"))
+
+
+def judged_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts of every document and whether it is kept for its quality."""
+    return quality.judged(_table(spark, folder, "documents"))

@@ -25,7 +25,7 @@ TRAINING_ROWS, FEATURES = 10_000, 4096
 BEGINNINGS = (4, 5, 6)
 REMEMBERED = 400_000
 #: Documents of at least this expected severity are rejected.
-REJECTED_FROM = 0.5
+REJECTED_FROM = 0.35
 
 
 def words(text: str | None) -> set[str]:
