@@ -20,17 +20,17 @@ BLANK = r"[\x20\x09-\x0D]+"
 RULES = {
     "symbols": ("n_symbols > 0.1 * n_words", "n_symbols < 0.02 * n_words"),
     "repeated phrases": ("n_repeat_words > 0.5 * n_words", "n_repeat_words < 0.2 * n_words"),
-    "repeated lines": ("n_dup_lines > 0.3 * n_lines", "n_dup_lines = 0 and n_lines > 1"),
+    "repeated lines": ("n_dup_lines > 0.5 * n_lines", "n_dup_lines = 0 and n_lines > 1"),
     "word length": ("word_chars < 2.5 * n_words or word_chars > 12 * n_words", "word_chars between 3.5 * n_words and 8.5 * n_words"),
     "vocabulary": ("n_distinct_words < 0.2 * n_words and n_words < 1000", "n_distinct_words > 0.45 * n_words"),
 }
 #: Before the first round: how often a rule calls a good and a bad document bad, and the share of good ones.
-START = {"bad_if_good": 0.005, "bad_if_bad": 0.3, "good": 0.85}
+START = {"bad_if_good": 0.002, "bad_if_bad": 0.3, "good": 0.85}
 #: Rules are written to spare good documents, and each finds one kind of fault.
 #: So a rule is taken to call at most so many good documents bad, and of the bad
 #: ones neither fewer nor more than these shares; else the most frequent fault would
 #: come to define what is bad, and finding no such fault would outweigh any other.
-MOST_IF_GOOD, IF_BAD = 0.01, (0.2, 0.5)
+MOST_IF_GOOD, IF_BAD = 0.002, (0.2, 0.5)
 SETTLED = 1e-4
 
 
