@@ -1,21 +1,21 @@
 """Byte-pair encoding of whole corpora with a public vocabulary.
 
 The most frequent words of the corpus are encoded once and compiled into a
-transducer; tasks look words up there and merge only those that it lacks.
+transducer; tasks look words up there and merge only those that it lacks. No
+token crosses the white space before a word, so words can be encoded alone.
 """
 
 from __future__ import annotations
 
 import json
+import os
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from heapq import heapify, heappop, heappush
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -23,10 +23,6 @@ from tokenizers import Tokenizer
 from citescope.llm.batches import parts
 from citescope.llm.lexicon import Lexicon
 
-#: How byte-level vocabularies cut text; {young} are characters that the
-#: tokenizer's own Unicode tables do not know as letters or numbers yet.
-PIECES = (r"'s|'t|'re|'ve|'m|'ll|'d| ?[\p{{L}}--[{young}]]+| ?[\p{{N}}--[{young}]]+"
-          r"| ?[[^\s\p{{L}}\p{{N}}]||[{young}]]+|\s+(?!\S)|\s+")
 #: White space and what follows up to the next white space. No piece crosses
 #: such a boundary. The tokenizer does not count \x1c to \x1f as white space.
 WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
@@ -44,80 +40,26 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-def young_characters(tokenizer: Tokenizer) -> str:
-    """Letters and numbers here that the tokenizer takes for other symbols."""
-    found = []
-    for kind, sample in ((r"\p{L}", "a"), (r"\p{N}", "1")):
-        known = regex.findall(kind, "".join(map(chr, chain(range(0xD800), range(0xE000, 0x110000)))))
-        pieces = tokenizer.pre_tokenizer.pre_tokenize_str("".join(f"{sample}{c}\n" for c in known))
-        whole = {start for _, (start, end) in pieces if end - start == 2}
-        found += [c for i, c in enumerate(known) if 3 * i not in whole]
-    return "".join(found)
-
-
 class Codec:
-    """Encodes and decodes with the vocabulary of a byte-level BPE tokenizer file."""
-
-    def __init__(self, tokenizer_file: str):
-        with open(tokenizer_file, encoding="utf-8") as file:
-            spec = json.load(file)
-        letters = byte_letters()
-        as_bytes = lambda token: bytes(letters[c] for c in token)
-        vocab = spec["model"]["vocab"]
-        self.tokens = {i: as_bytes(t) for t, i in vocab.items()}
-        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+    """Encodes and decodes with a byte-level BPE tokenizer, given as the text of its file."""
+
+    def __init__(self, spec: str):
+        letters, parsed = byte_letters(), json.loads(spec)
+        self.special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
+        self.tokens = {i: bytes(letters[c] for c in t) for t, i in parsed["model"]["vocab"].items()}
         self.tokens |= {i: t.encode() for t, i in self.special.items()}
-        self.bytes = [vocab[c] for c, _ in sorted(letters.items(), key=lambda x: x[1])]
-        self.merges = {(vocab[a], vocab[b]): (rank, vocab[a + b]) for rank, (a, b) in enumerate(spec["model"]["merges"])}
-        self.young = young_characters(Tokenizer.from_file(tokenizer_file)) or "\ud800"
-
-    def prepared(self) -> Codec:
-        """Ready for use in a task."""
-        self.pieces = regex.compile(PIECES.format(young=self.young), regex.V1)
-        self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        return self
-
-    def encoded(self, word: str) -> list[int]:
-        """A word's ids, by merges."""
-        return [i for piece in self.pieces.findall(word) for i in self.merged([self.bytes[b] for b in piece.encode()])]
-
-    def merged(self, ids: list[int]) -> list[int]:
-        """Merges the neighbours of lowest rank, the first ones first, as long as there are any."""
-        if len(ids) > 200:
-            return self._merged_long(ids)
-        none = (len(self.merges), 0)
-        ranks = [self.merges.get(pair, none) for pair in zip(ids, ids[1:], strict=False)]
-        while ranks and (best := min(ranks)) is not none:
-            i = ranks.index(best)
-            ids[i:i + 2] = [best[1]]
-            del ranks[i]
-            if i:
-                ranks[i - 1] = self.merges.get((ids[i - 1], ids[i]), none)
-            if i < len(ranks):
-                ranks[i] = self.merges.get((ids[i], ids[i + 1]), none)
-        return ids
-
-    def _merged_long(self, ids: list[int]) -> list[int]:
-        """The same by a heap, in time n log n."""
-        after, before = [*range(1, len(ids)), -1], [*range(-1, len(ids) - 1)]
-        heap = [(*self.merges[pair], i, *pair) for i, pair in enumerate(zip(ids, ids[1:], strict=False)) if pair in self.merges]
-        heapify(heap)
-        while heap:
-            _, new, i, a, b = heappop(heap)
-            j = after[i]
-            if ids[i] != a or j < 0 or ids[j] != b:
-                continue  # one of the two has been merged meanwhile
-            ids[i], ids[j], after[i] = new, -1, after[j]
-            if after[j] >= 0:
-                before[after[j]] = i
-            for k in (before[i], i):
-                if k >= 0 and after[k] >= 0 and (pair := (ids[k], ids[after[k]])) in self.merges:
-                    heappush(heap, (*self.merges[pair], k, *pair))
-        return [i for i in ids if i >= 0]
+        self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
+        self.merger = Tokenizer.from_str(spec)
+        self.merger.no_truncation()
+        self.merger.no_padding()
+
+    def merged(self, words: list[str]) -> list[bytes]:
+        """Each word's ids, packed, by the vocabulary's merges."""
+        return [_packed(e.ids) for e in self.merger.encode_batch_fast(words, add_special_tokens=False)]
 
     def split(self, text: str) -> list[str]:
         """Words with the white space before them; special tokens stand alone."""
-        if not self.specials or not any(s in text for s in self.special):
+        if not any(s in text for s in self.special):
             return WORD.findall(text)
         return [w for part in self.specials.split(text) for w in ([part] if part in self.special else WORD.findall(part))]
 
@@ -129,12 +71,11 @@ def _packed(ids: list[int]) -> bytes:
     return np.array(ids, "<u4").tobytes()
 
 
-def frequent_words(docs: DataFrame, codec: Codec, limit: int = LEXICON_WORDS) -> list[str]:
-    """The words that stand most often in all texts, at most `limit`."""
-    shared = docs.sparkSession.sparkContext.broadcast((codec.special, codec.young))
+def frequent_words(docs: DataFrame, special: Iterable[str] = (), limit: int = LEXICON_WORDS) -> list[str]:
+    """The words that stand most often in all texts, at most `limit`; none with a special token in it."""
+    special = list(special)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        special = shared.value[0]
         counts: Counter[str] = Counter()
         for batch in batches:
             for text in batch["text"]:
@@ -149,7 +90,7 @@ def frequent_words(docs: DataFrame, codec: Codec, limit: int = LEXICON_WORDS) ->
     return [r.word for r in top.collect()]
 
 
-def _counted(counts: Counter[str], special: dict[str, int]) -> pa.RecordBatch:
+def _counted(counts: Counter[str], special: list[str]) -> pa.RecordBatch:
     words = [w for w in counts if len(w.encode()) <= LEXICON_BYTES and not any(s in w for s in special)]
     return pa.record_batch({"word": pa.array(words, pa.string()), "n": pa.array([counts[w] for w in words], pa.int64())})
 
@@ -163,28 +104,31 @@ def encode(docs: DataFrame, tokenizer_file: str, decode: bool = False) -> DataFr
     tokens written in the text included and none added. A null text counts as
     empty. Columns of docs named like a new one give way to it.
     """
-    codec = Codec(tokenizer_file)
-    words = sorted(frequent_words(docs, codec), key=str.encode)
-    ready = codec.prepared()
-    ids = [_packed(ready.encoded(w)) for w in words]
-    del codec.pieces, codec.specials
-    shared = docs.sparkSession.sparkContext.broadcast((codec, Lexicon.compiled(w.encode() for w in words), ids))
+    with open(tokenizer_file, encoding="utf-8") as file:
+        spec = file.read()
+    codec = Codec(spec)
+    words = sorted(frequent_words(docs, codec.special), key=str.encode)
+    lexicon = Lexicon.compiled(w.encode() for w in words)
+    shared = docs.sparkSession.sparkContext.broadcast((spec, lexicon, codec.merged(words)))
     new = {"n_tokens": "long", "ids": "binary"} | ({"decoded": "string"} if decode else {})
     kept = docs.select(*(F.col(f"`{c}`") for c in docs.columns if c not in new))
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema] + [f"{c} {t}" for c, t in new.items()])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec, lexicon, ids = shared.value
-        codec, lexicon = codec.prepared(), lexicon.mapped()
-        known = {word: _packed([i]) for word, i in codec.special.items()}
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+        spec, lexicon, ids = shared.value
+        codec, lexicon = Codec(spec), lexicon.mapped()
+        known: dict[str, bytes] = {}
         for batch in batches:
             for part in parts(batch, GROUP_BYTES):
                 texts = [codec.split(t.as_py() or "") for t in part["text"]]
                 if len(known) > REMEMBERED:
-                    known = {word: _packed([i]) for word, i in codec.special.items()}
+                    known.clear()
                 unknown = [w for w in set(chain.from_iterable(texts)) if w not in known]
-                for word, place in zip(unknown, lexicon.places([w.encode() for w in unknown]).tolist(), strict=True):
-                    known[word] = ids[place] if place >= 0 else _packed(codec.encoded(word))
+                places = lexicon.places([w.encode() for w in unknown]).tolist()
+                known |= {word: ids[place] for word, place in zip(unknown, places, strict=True) if place >= 0}
+                unseen = [word for word, place in zip(unknown, places, strict=True) if place < 0]
+                known |= zip(unseen, codec.merged(unseen), strict=True)
                 packed = [b"".join(map(known.__getitem__, words)) for words in texts]
                 columns = {"n_tokens": pa.array([len(p) // 4 for p in packed], pa.int64()), "ids": pa.array(packed, pa.binary())}
                 if decode:
