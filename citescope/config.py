@@ -23,10 +23,8 @@ class StudyParams:
     k_min, k_max: the range of cluster counts tried per region.
     min_region_rows: regions with fewer institutions are not clustered.
     seed: seed of the k-means initialisation order.
-    max_iter: cap on Lloyd rounds for all (region, k) fits together.
-    silhouette_exact_limit: above this many distinct feature vectors in a
-        region, its silhouette is estimated on a deterministic sample of this
-        size instead of scored exactly.
+    silhouette_exact_limit: how many distinct feature vectors of a region are
+        scored at a time; every vector is scored.
     """
 
     base_issn: str | None = None
@@ -37,7 +35,6 @@ class StudyParams:
     k_max: int = 10
     min_region_rows: int = 3
     seed: int = 42
-    max_iter: int = 60
     silhouette_exact_limit: int = 4000
     extra_excluded_issns: tuple[str, ...] = field(default_factory=tuple)
 

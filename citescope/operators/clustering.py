@@ -72,7 +72,8 @@ def weighted_points(scaled: DataFrame) -> DataFrame:
 
 def k_grid(points: DataFrame, params: StudyParams) -> DataFrame:
     """(region, k) pairs to fit: k from k_min to min(k_max, n - 1, distinct
-    vectors). A region with fewer than two distinct vectors gets none."""
+    vectors): more clusters than distinct vectors would leave some empty. A region
+    with fewer than two distinct vectors gets none."""
     per = points.groupBy("region").agg(F.sum("w").alias("n"), F.count("*").alias("d"))
     hi = F.least(F.lit(params.k_max), F.col("n") - 1, F.col("d"))
     return (per.select("region", F.sequence(F.lit(params.k_min), hi).alias("ks"))
@@ -142,8 +143,8 @@ def _assign(pk: DataFrame, cents: dict) -> DataFrame:
 
 def lloyd(points: DataFrame, grid: DataFrame, seeds: dict, params: StudyParams):
     """Lloyd rounds for all (region, k) together until no centroid moves
-    (centroids rounded to 9 decimals) or max_iter. An empty cluster keeps its
-    centroid. Returns (assigned points, centroids, rounds)."""
+    (centroids rounded to 9 decimals). A fit whose centroids come back to an
+    earlier state stops there. An empty cluster keeps its centroid. Returns (assigned points, centroids, rounds)."""
     spark = points.sparkSession
     pairs = [(r["region"], r["k"]) for r in grid.collect()]
     grid = spark.createDataFrame(pairs, "region string, k int")
@@ -153,8 +154,10 @@ def lloyd(points: DataFrame, grid: DataFrame, seeds: dict, params: StudyParams):
     # assignment gives the same centroids), so later rounds skip it; each
     # round only reads the points of fits still moving.
     active = set(cents)
+    seen = {key: {tuple(cs)} for key, cs in cents.items()}
     rounds = 0
-    for rounds in range(1, params.max_iter + 1):
+    while active:
+        rounds += 1
         sums = (_assign(pk, {key: cents[key] for key in active})
                 .groupBy("region", "k", "label")
                 .agg(F.sum("w").alias("n"), *[F.sum(F.col(f) * F.col("w")).alias(f) for f in FEATURES])
@@ -163,10 +166,10 @@ def lloyd(points: DataFrame, grid: DataFrame, seeds: dict, params: StudyParams):
         for r in sums:
             new[(r["region"], r["k"])][r["label"]] = tuple(
                 round(r[f] / r["n"], ROUND) for f in FEATURES)
-        active = {key for key in active if new[key] != cents[key]}
+        active = {key for key in active if tuple(new[key]) not in seen[key]}
+        for key in active:
+            seen[key].add(tuple(new[key]))
         cents = new
-        if not active:
-            break
     # Renumber labels by centroid order so labels do not depend on seeding.
     final = {}
     for key, cs in cents.items():

@@ -36,7 +36,7 @@ def harvest_base_articles(spark: SparkSession, root: str) -> DataFrame:
     journal with a manifest row."""
     s = study(spark, root)
     s.write_base_articles()
-    return s.read_articles(s.base_issn).select(*harvest.ARTICLE_COLS)
+    return s.read_base_articles().select(*harvest.ARTICLE_COLS)
 
 
 def harvest_base_authors(spark: SparkSession, root: str) -> DataFrame:
@@ -81,16 +81,13 @@ def harvest_competitor_articles(spark: SparkSession, root: str) -> DataFrame:
     manifest rows and ledgers of failed and empty journals."""
     s = study(spark, root)
     s.write_competitor_articles()
-    return s.read_articles().join(F.broadcast(s.valid_issns.select(F.col("issn").alias("source_issn"))),
-                                  "source_issn", "left_semi")
+    return s.read_competitor_articles()
 
 
 def harvest_competitor_authors(spark: SparkSession, root: str) -> DataFrame:
     s = study(spark, root)
     s.write_competitor_authors()
-    df = jsonio.read_jsonl(spark, s.out("authors"), schemas.SOURCED_AUTHORS)
-    chosen = F.broadcast(s.valid_issns.select(F.col("issn").alias("source_issn")))
-    return df.join(chosen, "source_issn", "left_semi").select("source_issn", *harvest.AUTHOR_COLS)
+    return s.read_competitor_authors()
 
 
 def final_database(spark: SparkSession, root: str) -> DataFrame:
@@ -161,7 +158,10 @@ def malformed_responses(spark: SparkSession, root: str) -> DataFrame:
 
 
 def harvest_manifest(spark: SparkSession, root: str) -> DataFrame:
-    return study(spark, root).manifest
+    """Year window and retrieval date of each harvested journal; stored with the study's outputs."""
+    s = study(spark, root)
+    s.write_manifest()
+    return s.read_manifest()
 
 
 def journal_harvest_status(spark: SparkSession, root: str) -> DataFrame:
@@ -340,12 +340,9 @@ SAMPLE_SIZE = 200
 def sampled_silhouette_by_region(spark: SparkSession, root: str) -> DataFrame:
     """Silhouettes estimated on a deterministic hash sample of about
     SAMPLE_SIZE distinct points per region (all of them where a region has
-    no more), beside the exact score."""
+    no more)."""
     s, _, assigned, _ = _fits(spark, root)
-    est = clustering.silhouette_by_region(assigned, s.params, sample=SAMPLE_SIZE)
-    exact = clustering.silhouette_by_region(assigned, s.params).select(
-        "region", "k", F.col("score").alias("exact_score"))
-    return est.join(exact, ["region", "k"])
+    return clustering.silhouette_by_region(assigned, s.params, sample=SAMPLE_SIZE)
 
 
 # Dashboard views ------------------------------------------------------------------

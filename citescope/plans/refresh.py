@@ -4,7 +4,8 @@ Stages run in the order of the study (articles, authors, links, ranking,
 competitors, their articles and authors, final table, error report,
 clusters). Each stage writes its outputs into the study's run folder, then
 appends one row to the run's stage log. A rerun reads the log and skips
-every stage already logged, so a run stopped by a lost driver or cluster
+every stage already logged. The folder is named by the landed files and the
+parameters, so new landings start a new run, while a run stopped by a lost driver or cluster
 resumes at the first unfinished stage; a stage stopped half-way is simply
 run again, since every write replaces its own outputs.
 
@@ -48,20 +49,20 @@ def _stages(s: Study) -> list[tuple[str, str, Callable[[], None], Callable[[], D
         jsonio.write_jsonl(clusters, s.out("region_cluster"))
 
     def read_clusters() -> DataFrame:
-        return spark.read.json(s.out("region_cluster"))
+        return jsonio.read_jsonl(spark, s.out("region_cluster"), schemas.REGION_CLUSTER)
 
     return [
-        ("base_articles", "articles", s.write_base_articles, lambda: s.read_articles(s.base_issn)),
-        ("base_authors", "authors", s.write_base_authors, s.read_base_authors),
-        ("links", "links", s.write_links, lambda: spark.read.json(s.out("links"))),
+        ("base_articles", "base_articles", s.write_base_articles, s.read_base_articles),
+        ("base_authors", "base_authors", s.write_base_authors, s.read_base_authors),
+        ("links", "links", s.write_links, s.read_links),
         ("ranking", "competitors_citations", s.write_ranking,
          lambda: jsonio.read_json_array(spark, s.out("competitors_citations"), schemas.RANKING)),
         ("top_competitors", "top_competitors", s.write_top,
          lambda: jsonio.read_json_array(spark, s.out("top_competitors"), schemas.RANKING)),
-        ("competitor_articles", "articles", s.write_competitor_articles,
-         lambda: s.read_articles().where(F.col("source_issn") != s.base_issn)),
-        ("competitor_authors", "authors", s.write_competitor_authors,
-         lambda: spark.read.json(s.out("authors")).where(F.col("source_issn") != s.base_issn)),
+        ("competitor_articles", "competitor_articles", s.write_competitor_articles,
+         s.read_competitor_articles),
+        ("competitor_authors", "competitor_authors", s.write_competitor_authors,
+         s.read_competitor_authors),
         ("final_database", "final_database", s.write_final, s.read_final),
         ("error_report", "error_report", s.write_error_report, s.read_error_report),
         ("region_clusters", "region_cluster", write_clusters, read_clusters),

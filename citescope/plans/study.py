@@ -23,13 +23,16 @@ from citescope.config import StudyParams, checkpoint_dir
 from citescope.operators import (clustering, enrich, harvest, institutions, links, quality,
                                  ranking, views)
 from citescope.sources import jsonio, ledgers
-from citescope.sources.landed import read_landed, stored_usable_responses
+from citescope.sources.landed import landed_signature, read_landed, stored_usable_responses
 
-_BASE_CACHE: dict[tuple[str, str], str] = {}
+LANDED = ("work_pages", "work_records", "venue_lookups", "link_records", "journal_lookups")
+_BASE_CACHE: dict[tuple[str, ...], str] = {}
 
 
 def default_run_dir(spark: SparkSession, root: str, params: StudyParams) -> str:
-    key = f"{root}|{params.base_issn}|{params.as_of}|{params.top_n}|{params.years}"
+    """Named by the landed files and all parameters, so that a run never takes
+    up the outputs of other data or of another study."""
+    key = "|".join([root, repr(params), *(landed_signature(spark, root, name) for name in LANDED)])
     return f"{checkpoint_dir(spark)}/citescope/runs/{hashlib.sha1(key.encode()).hexdigest()[:16]}"
 
 
@@ -72,7 +75,8 @@ class Study:
         return f"{self.run_dir}/{name}"
 
     def _infer_base(self) -> str:
-        key = (self.spark.sparkContext.applicationId, self.root)
+        key = (self.spark.sparkContext.applicationId, self.root,
+               *(landed_signature(self.spark, self.root, name) for name in ("work_pages", "link_records")))
         if key not in _BASE_CACHE:
             rows = harvest.infer_base_issn(self.pages, self.landed("link_records")).collect()
             if not rows:
@@ -232,30 +236,43 @@ class Study:
 
     def write_base_articles(self) -> None:
         df = self.base_articles.withColumn("source_issn", F.lit(self.base_issn))
-        jsonio.write_jsonl(df, self.out("articles"), ["source_issn"], dynamic=True)
+        jsonio.write_jsonl(df, self.out("base_articles"), ["source_issn"])
         man = self.manifest.where(F.col("is_base")).select(
             "issn", "from_year", "until_year", "retrieved_on",
             F.col("issn").alias("source_issn"))
-        jsonio.write_jsonl(man, self.out("metadata"), ["source_issn"], dynamic=True)
+        jsonio.write_jsonl(man, self.out("base_metadata"), ["source_issn"])
 
-    def read_articles(self, source_issn: str | None = None) -> DataFrame:
-        df = jsonio.read_jsonl(self.spark, self.out("articles"), schemas.SOURCED_ARTICLES)
-        if source_issn is not None:
-            df = df.where(F.col("source_issn") == source_issn)
-        return df
+    def read_base_articles(self) -> DataFrame:
+        return jsonio.read_jsonl(self.spark, self.out("base_articles"), schemas.SOURCED_ARTICLES)
+
+    def read_competitor_articles(self) -> DataFrame:
+        return jsonio.read_jsonl(self.spark, self.out("competitor_articles"), schemas.SOURCED_ARTICLES)
+
+    def write_manifest(self) -> None:
+        jsonio.write_jsonl(self.manifest, self.out("manifest"))
+
+    def read_manifest(self) -> DataFrame:
+        return jsonio.read_jsonl(self.spark, self.out("manifest"), self.manifest.schema)
 
     def write_base_authors(self) -> None:
         df = self.base_authors.withColumn("source_issn", F.lit(self.base_issn))
-        jsonio.write_jsonl(df, self.out("authors"), ["source_issn"], dynamic=True)
+        jsonio.write_jsonl(df, self.out("base_authors"), ["source_issn"])
         ledgers.write_text_ledger(self.base_failed, self.out("ledgers/base_dois"))
 
     def read_base_authors(self) -> DataFrame:
-        df = jsonio.read_jsonl(self.spark, self.out("authors"), schemas.SOURCED_AUTHORS)
-        return df.where(F.col("source_issn") == self.base_issn).select(*harvest.AUTHOR_COLS)
+        df = jsonio.read_jsonl(self.spark, self.out("base_authors"), schemas.SOURCED_AUTHORS)
+        return df.select(*harvest.AUTHOR_COLS)
+
+    def read_competitor_authors(self) -> DataFrame:
+        df = jsonio.read_jsonl(self.spark, self.out("competitor_authors"), schemas.SOURCED_AUTHORS)
+        return df.select("source_issn", *harvest.AUTHOR_COLS)
 
     def write_links(self) -> None:
         jsonio.write_jsonl(self.links, self.out("links"), ["mode"])
 
+    def read_links(self) -> DataFrame:
+        return jsonio.read_jsonl(self.spark, self.out("links"), self.links.schema)
+
     def write_ranking(self) -> None:
         jsonio.write_json_array(self.ranking, self.out("competitors_citations"), ["rank"],
                                 rows_per_array=50000)
@@ -265,18 +282,16 @@ class Study:
         jsonio.write_json_array(self.top, self.out("top_competitors"), ["position"])
 
     def write_competitor_articles(self) -> None:
-        jsonio.write_jsonl(self.competitor_articles, self.out("articles"), ["source_issn"],
-                           dynamic=True)
+        jsonio.write_jsonl(self.competitor_articles, self.out("competitor_articles"), ["source_issn"])
         man = self.competitor_manifest.select(
             "issn", "from_year", "until_year", "retrieved_on", F.col("issn").alias("source_issn"))
-        jsonio.write_jsonl(man, self.out("metadata"), ["source_issn"], dynamic=True)
+        jsonio.write_jsonl(man, self.out("competitor_metadata"), ["source_issn"])
         status = self.harvest_status.join(self.valid_issns.select("issn"), "issn", "left_semi")
         ledgers.write_text_ledger(status.where("failed").select("issn"), self.out("ledgers/failed_issns"))
         ledgers.write_text_ledger(status.where("empty").select("issn"), self.out("ledgers/empty_issns"))
 
     def write_competitor_authors(self) -> None:
-        jsonio.write_jsonl(self.competitor_authors, self.out("authors"), ["source_issn"],
-                           dynamic=True)
+        jsonio.write_jsonl(self.competitor_authors, self.out("competitor_authors"), ["source_issn"])
         ledgers.write_array_ledger(self.missing_author_dois, self.out("ledgers/competitor_dois"))
 
     def write_final(self) -> None:

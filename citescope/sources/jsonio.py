@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DecimalType, IntegerType, LongType, StructField, StructType
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -26,17 +26,12 @@ def committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def write_jsonl(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                dynamic: bool = False) -> None:
-    """Write newline-delimited JSON with explicit nulls.
-
-    With `dynamic`, only the partitions present in `df` are replaced and the
-    others are left as they are; otherwise the table is replaced.
-    """
+def write_jsonl(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write newline-delimited JSON with explicit nulls, in place of the whole table."""
     w = df.write.mode("overwrite").option("ignoreNullFields", "false")
-    if dynamic:
-        w = w.option("partitionOverwriteMode", "dynamic")
     if partition_by:
+        # also removes the partitions that df has no rows for
+        w = w.option("partitionOverwriteMode", "static")
         w = w.partitionBy(*partition_by)
     w.json(path)
 
@@ -70,8 +65,15 @@ def write_json_array(df: DataFrame, path: str, order_by: Sequence[str],
 
 
 def read_json_array(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read files that each hold JSON arrays of records; absent is empty."""
+    """Read files that each hold JSON arrays of records; absent is empty.
+
+    Whole numbers may be written with decimals, as in 3.0.
+    """
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    arr = F.from_json("value", f"array<{schema.simpleString()}>")
-    return spark.read.text(path).select(F.explode(arr).alias("r")).select("r.*")
+    whole = (IntegerType, LongType)
+    written = StructType([StructField(f.name, DecimalType(38, 6) if isinstance(f.dataType, whole) else f.dataType)
+                          for f in schema])
+    arr = F.from_json("value", ArrayType(written))
+    return (spark.read.text(path).select(F.explode(arr).alias("r"))
+            .select(*(F.col(f"r.{f.name}").cast(f.dataType).alias(f.name) for f in schema)))

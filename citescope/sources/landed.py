@@ -83,8 +83,11 @@ def landed_signature(spark: SparkSession, root: str, name: str, extra: str = "")
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    files = sorted(f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}"
-                   for st in fs.listStatus(p))
+    files, found = [], fs.listFiles(p, True)
+    while found.hasNext():
+        st = found.next()
+        files.append(f"{st.getPath()}:{st.getLen()}:{st.getModificationTime()}")
+    files.sort()
     text = "|".join([fs.makeQualified(p).toString(), *files, extra])
     return hashlib.sha1(text.encode()).hexdigest()[:20]
 

@@ -43,5 +43,5 @@ def write_array_ledger(keys: DataFrame, path: str, source_col: str = "source_iss
 def read_array_ledger(spark: SparkSession, path: str, source_col: str = "source_issn") -> DataFrame:
     if not path_exists(spark, path):
         return spark.createDataFrame([], f"{source_col} string, key string")
-    return (spark.read.text(path)
+    return (spark.read.schema(f"value string, {source_col} string").text(path)
             .select(source_col, F.explode(F.from_json("value", "array<string>")).alias("key")))

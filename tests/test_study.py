@@ -4,9 +4,16 @@ free of Python UDFs and cartesian products."""
 
 from __future__ import annotations
 
+import dataclasses
+import os
+import shutil
+
 import pytest
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
 from citescope.plans import catalog, refresh
 from citescope.plans.study import Study
+from citescope.sources import jsonio, ledgers
 from tests.conftest import ODD, TINY
 
 JOBS = [
@@ -81,3 +88,31 @@ def test_plans_have_no_python_udf_or_cartesian_product(spark, stage):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_stored_results_follow_the_landed_tables(spark, scratch):
+    """A competitor whose pages are gone has no rows left, and another run folder is used."""
+    folder = f"{scratch}/landed"
+    shutil.copytree(TINY, folder)
+    before = catalog.harvest_competitor_articles(spark, folder).groupBy("source_issn").count().collect()
+    gone, first = before[0]["source_issn"], Study(spark, folder)
+    other = dataclasses.replace(first.params, extra_excluded_issns=(gone,))
+    assert Study(spark, folder, other).run_dir != first.run_dir
+    spark.read.parquet(f"{TINY}/work_pages.parquet").where(f"request_key != '{gone}'").write.parquet(f"{scratch}/pages")
+    os.remove(f"{folder}/work_pages.parquet")
+    shutil.copytree(f"{scratch}/pages", f"{folder}/work_pages.parquet")
+    assert Study(spark, folder).run_dir != first.run_dir
+    after = catalog.harvest_competitor_articles(spark, folder)
+    assert after.where(f"source_issn = '{gone}'").count() == 0
+
+
+def test_stored_tables_read_back_as_written(spark, scratch):
+    keys = spark.createDataFrame([("01234567", "10.1/a"), ("11234567", "10.1/b")], "source_issn string, doi string")
+    ledgers.write_array_ledger(keys, f"{scratch}/ledger")
+    assert sorted(map(tuple, ledgers.read_array_ledger(spark, f"{scratch}/ledger").collect())) == [("01234567", "10.1/a"), ("11234567", "10.1/b")]
+    spark.createDataFrame([('[{"name": "x", "n": 3.0}, {"name": "y", "n": 4}]',)], "value string").write.text(f"{scratch}/array")
+    schema = StructType([StructField("name", StringType()), StructField("n", LongType())])
+    assert sorted(map(tuple, jsonio.read_json_array(spark, f"{scratch}/array", schema).collect())) == [("x", 3), ("y", 4)]
+    for part in (keys, keys.where("source_issn = '01234567'"), keys.limit(0)):
+        jsonio.write_jsonl(part, f"{scratch}/table", ["source_issn"])
+        assert jsonio.read_jsonl(spark, f"{scratch}/table", keys.schema).count() == part.count()
