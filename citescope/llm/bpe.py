@@ -22,14 +22,15 @@ from tokenizers import Tokenizer
 
 from citescope.llm.batches import parts
 from citescope.llm.lexicon import Lexicon
+from citescope.llm.storage import stored
 
 #: White space and what follows up to the next white space. No piece crosses
 #: such a boundary. The tokenizer does not count \x1c to \x1f as white space.
 WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 #: Lexicon: at most so many words of at most so many bytes.
-LEXICON_WORDS, LEXICON_BYTES = 65_536, 64
+LEXICON_WORDS, LEXICON_BYTES = 131_072, 64
 #: A task encodes texts of about so many bytes together, and remembers so many words.
-GROUP_BYTES, REMEMBERED = 2_000_000, 400_000
+GROUP_BYTES, REMEMBERED = 2_000_000, 600_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -46,8 +47,9 @@ class Codec:
     def __init__(self, spec: str):
         letters, parsed = byte_letters(), json.loads(spec)
         self.special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
-        self.tokens = {i: bytes(letters[c] for c in t) for t, i in parsed["model"]["vocab"].items()}
-        self.tokens |= {i: t.encode() for t, i in self.special.items()}
+        tokens = {i: bytes(letters[c] for c in t) for t, i in parsed["model"]["vocab"].items()}
+        tokens |= {i: t.encode() for t, i in self.special.items()}
+        self.tokens = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
         self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         self.merger = Tokenizer.from_str(spec)
         self.merger.no_truncation()
@@ -71,28 +73,31 @@ def _packed(ids: list[int]) -> bytes:
     return np.array(ids, "<u4").tobytes()
 
 
-def frequent_words(docs: DataFrame, special: Iterable[str] = (), limit: int = LEXICON_WORDS) -> list[str]:
-    """The words that stand most often in all texts, at most `limit`; none with a special token in it."""
-    special = list(special)
-
+def frequent_words(docs: DataFrame, limit: int = LEXICON_WORDS) -> list[str]:
+    """The words that stand most often in all texts: all that stand more than
+    n times, for the smallest n from 1 on that leaves at most `limit`."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[str] = Counter()
         for batch in batches:
             for text in batch["text"]:
                 counts.update(WORD.findall(text.as_py() or ""))
                 if len(counts) > REMEMBERED:
-                    yield _counted(counts, special)
+                    yield _counted(counts)
                     counts.clear()
-        yield _counted(counts, special)
+        yield _counted(counts)
     counted = docs.select(F.col("text").cast("string")).mapInArrow(run, "word string, n long")
-    top = (counted.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1")
-           .orderBy(F.desc("n"), "word").limit(limit))
-    return [r.word for r in top.collect()]
+    often = stored(counted.groupBy("word").agg(F.sum("n").alias("n")).where(f"n > 1 and octet_length(word) <= {LEXICON_BYTES}"))
+    least, total = 1, 0
+    for n, words in often.groupBy("n").count().orderBy(F.desc("n")).collect():
+        total += words
+        if total > limit:
+            least = n
+            break
+    return [r.word for r in often.where(F.col("n") > least).select("word").collect()]
 
 
-def _counted(counts: Counter[str], special: list[str]) -> pa.RecordBatch:
-    words = [w for w in counts if len(w.encode()) <= LEXICON_BYTES and not any(s in w for s in special)]
-    return pa.record_batch({"word": pa.array(words, pa.string()), "n": pa.array([counts[w] for w in words], pa.int64())})
+def _counted(counts: Counter[str]) -> pa.RecordBatch:
+    return pa.record_batch({"word": pa.array(list(counts), pa.string()), "n": pa.array(list(counts.values()), pa.int64())})
 
 
 def encode(docs: DataFrame, tokenizer_file: str, decode: bool = False) -> DataFrame:
@@ -107,7 +112,7 @@ def encode(docs: DataFrame, tokenizer_file: str, decode: bool = False) -> DataFr
     with open(tokenizer_file, encoding="utf-8") as file:
         spec = file.read()
     codec = Codec(spec)
-    words = sorted(frequent_words(docs, codec.special), key=str.encode)
+    words = sorted((w for w in frequent_words(docs) if not any(t in w for t in codec.special)), key=str.encode)
     lexicon = Lexicon.compiled(w.encode() for w in words)
     shared = docs.sparkSession.sparkContext.broadcast((spec, lexicon, codec.merged(words)))
     new = {"n_tokens": "long", "ids": "binary"} | ({"decoded": "string"} if decode else {})
