@@ -111,3 +111,18 @@ def journal_null_audit(final: DataFrame) -> DataFrame:
         .select(F.lit("all").alias("level"), F.lit(None).cast("string").alias("source_issn"),
                 "null_journal", "rows")
     return per.unionByName(overall)
+
+
+def author_journal_overlap(final: DataFrame, base_issn: str) -> DataFrame:
+    """(source_issn, author_id, author_name, competitor_works, base_works):
+    per competitor, the authors who also published in the base journal, with
+    their distinct works in each. One aggregation per side, joined on the
+    author; rows without an author id have no part in it."""
+    known = final.where(F.col("author_id").isNotNull())
+    base = (known.where(F.col("issn") == base_issn).groupBy("author_id")
+            .agg(F.count_distinct("doi").alias("base_works")))
+    names = known.groupBy("author_id").agg(F.max("author_name").alias("author_name"))
+    return (known.where(F.col("source_issn").isNotNull()).groupBy("source_issn", "author_id")
+            .agg(F.count_distinct("doi").alias("competitor_works"))
+            .join(base, "author_id").join(names, "author_id")
+            .select("source_issn", "author_id", "author_name", "competitor_works", "base_works"))

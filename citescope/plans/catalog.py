@@ -378,3 +378,9 @@ def republish_journal_partitions(spark: SparkSession, root: str) -> DataFrame:
     root_dir = s.out("article_store")
     store.publish(rows, root_dir)
     return store.current(spark, root_dir)
+
+
+def author_journal_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Authors who publish both in the base journal and in a competitor."""
+    s = study(spark, root)
+    return enrich.author_journal_overlap(s.final, s.base_issn)

@@ -11,6 +11,7 @@ import shutil
 import pytest
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from citescope.operators import enrich
 from citescope.plans import catalog, refresh
 from citescope.plans.study import Study
 from citescope.sources import jsonio, ledgers
@@ -31,7 +32,7 @@ JOBS = [
     "institution_leadership_share", "institution_journal_publications",
     "minmax_scale_by_region", "small_region_fallback", "top_institutions_by_year",
     "coauthorship_edges", "publication_cube", "journal_trend_by_year", "republish_journal_partitions",
-    "failure_ledgers",
+    "failure_ledgers", "author_journal_overlap",
 ]
 
 KEYS = {
@@ -116,3 +117,12 @@ def test_stored_tables_read_back_as_written(spark, scratch):
     for part in (keys, keys.where("source_issn = '01234567'"), keys.limit(0)):
         jsonio.write_jsonl(part, f"{scratch}/table", ["source_issn"])
         assert jsonio.read_jsonl(spark, f"{scratch}/table", keys.schema).count() == part.count()
+
+
+def test_authors_shared_with_a_competitor(spark):
+    rows = [("c1", "a", "Ann", "d1", "1"), ("c1", "a", "Ann", "d1", "2"), ("c1", "a", None, "d2", "1"),
+            (None, "a", "Ann", "d3", "base"), ("c2", "b", "Bo", "d4", "1"), ("c2", None, "No", "d5", "base"),
+            ("c2", "c", None, "d6", "base")]
+    final = spark.createDataFrame(rows, "source_issn string, author_id string, author_name string, doi string, issn string")
+    got = sorted(map(tuple, enrich.author_journal_overlap(final, "base").collect()))
+    assert got == [("c1", "a", "Ann", 2, 1), ("c2", "c", None, 1, 1)]
