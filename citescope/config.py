@@ -23,8 +23,8 @@ class StudyParams:
     k_min, k_max: the range of cluster counts tried per region.
     min_region_rows: regions with fewer institutions are not clustered.
     seed: seed of the k-means initialisation order.
-    silhouette_exact_limit: how many distinct feature vectors of a region are
-        scored at a time; every vector is scored.
+    silhouette_block: about how many distinct feature vectors of a region a
+        task compares with as many others; every vector is scored.
     """
 
     base_issn: str | None = None
@@ -35,7 +35,7 @@ class StudyParams:
     k_max: int = 10
     min_region_rows: int = 3
     seed: int = 42
-    silhouette_exact_limit: int = 4000
+    silhouette_block: int = 4000
     extra_excluded_issns: tuple[str, ...] = field(default_factory=tuple)
 
     @property

@@ -9,10 +9,8 @@ cluster.
 All (region, k) fits run together: every Lloyd round is one aggregation
 over the points, and only centroids (at most regions x sum(k) rows) return
 to the driver. Identical feature vectors are folded into weighted points
-first. Silhouettes are computed by streaming every point of a region past
-a broadcast set of scored points (all distinct points of the region, or a
-deterministic sample of them above a size limit); each task emits only
-per-(scored point, k, label) distance sums, never point pairs.
+first. Silhouettes compare blocks of a region's points with each other; a
+task emits one row of distance sums for each scored point, never point pairs.
 """
 
 from __future__ import annotations
@@ -209,32 +207,28 @@ CENTROIDS_NO_MEMBERS = StructType(
     + [StructField("rounds", IntegerType())])
 CENTROIDS = StructType(CENTROIDS_NO_MEMBERS.fields + [StructField("members", LongType())])
 
-_SUMS = StructType([StructField("region", StringType()), StructField("s", LongType()),
-                    StructField("k", IntegerType()), StructField("label", IntegerType()),
-                    StructField("dist", DoubleType())])
 
+def _slot(k, label=0):
+    """Where the cluster `label` of the fit with k clusters stands in an array over all fits' clusters."""
+    return k * (k - 1) // 2 + label
 
-def scored_points(assigned: DataFrame, block: int, seed: int,
-                  sample: int | None = None) -> DataFrame:
-    """Distinct points per region with `s` (the point id) and `blk`, the
-    block of scored points it belongs to.
 
-    A seeded hash gives each point a number u in [0, 1). Regions are cut
-    into ceil(d / block) blocks by u, so blocks hold about `block` points
-    and no step orders a whole region in one task. With `sample`, only
-    points with u < sample / d are kept (about `sample` per region, all of
-    a region that has no more), in one block.
-    """
-    pts = assigned.select("region", "pid", "w", *FEATURES).distinct()
-    sizes = pts.groupBy("region").agg(F.count("*").alias("d"))
-    u = F.pmod(F.xxhash64(F.lit(seed), F.col("pid")), F.lit(1 << 40)) / float(1 << 40)
-    pts = pts.join(F.broadcast(sizes), "region").withColumn("u", u)
-    if sample:
-        pts = pts.where(F.col("u") * F.col("d") < sample).withColumn("blk", F.lit(0).cast("long"))
-    else:
-        n_blocks = F.ceil(F.col("d") / F.lit(block))
-        pts = pts.withColumn("blk", F.floor(F.col("u") * n_blocks).cast("long"))
-    return pts.select("region", "pid", "w", *FEATURES, F.col("pid").alias("s"), "blk")
+_SUMS = "region string, pid long, sums array<double>"
+
+
+def distance_sums(scored: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+    """For each scored point its weighted distances to the other block's
+    points, summed up by the cluster they belong to in each fit."""
+    if scored.empty or others.empty:
+        return pd.DataFrame({"region": [], "pid": [], "sums": []})
+    ks = np.array(others["ks"].iloc[0])
+    slots = _slot(ks, np.stack(others["labels"].to_numpy()))
+    members = np.zeros((len(others), _slot(ks.max() + 1)))
+    members[np.arange(len(others))[:, None], slots] = others["w"].to_numpy(float)[:, None]
+    x, y = scored[FEATURES].to_numpy(float), others[FEATURES].to_numpy(float)
+    sums = [np.sqrt(sum((x[i:i + 256, f, None] - y[:, f]) ** 2 for f in range(len(FEATURES)))) @ members
+            for i in range(0, len(x), 256)]
+    return pd.DataFrame({"region": scored["region"], "pid": scored["pid"], "sums": list(np.concatenate(sums))})
 
 
 def silhouette_by_region(assigned: DataFrame, params: StudyParams, sample: int | None = None
@@ -242,113 +236,56 @@ def silhouette_by_region(assigned: DataFrame, params: StudyParams, sample: int |
     """(region, k, score, scored, points, sampled): mean Euclidean silhouette
     of each fit. A point alone in its cluster scores 0.
 
-    Exact by default: every distinct point of a region is scored. Scored
-    points go out in blocks of at most `params.silhouette_exact_limit` per
-    region; each block is broadcast and every point of the region streams
-    past it, so memory stays bounded whatever the region's size while the
-    work stays the exact quadratic sum. With `sample`, only a deterministic
-    hash sample of that many distinct points per region is scored (weighted
-    by multiplicity) and regions with more points are marked sampled.
+    Every distinct point of a region is scored. A seeded hash u in [0, 1)
+    cuts a region into blocks of about `params.silhouette_block` points, and
+    every pair of blocks is one group of a cogrouped job that returns a row of
+    distance sums for each scored point. So the work is the exact quadratic
+    sum, but no task holds more than two blocks. With `sample`, only points
+    with u < sample / d of the region's d points are scored, in one block
+    (about `sample` per region, weighted by multiplicity; all of a region that
+    has no more), and regions with more points are marked sampled.
     For each scored point, a is its mean distance to the other members of
     its cluster, b the smallest mean distance to another cluster.
     """
-    spark = assigned.sparkSession
-    block = sample or params.silhouette_exact_limit
-    wide = (assigned.groupBy("region", "pid", "w", *FEATURES)
-            .agg(F.sort_array(F.collect_list(F.struct("k", "label"))).alias("kl")))
-    numbered = scored_points(assigned, block, params.seed, sample).checkpoint(eager=True)
-    ks = {r["region"]: sorted(r["ks"]) for r in
-          assigned.groupBy("region").agg(F.collect_set("k").alias("ks")).collect()}
-    bc_ks = spark.sparkContext.broadcast(ks)
-    labels = wide.select("region", "w", *FEATURES,
-                         F.transform("kl", lambda e: e["label"]).alias("labels"))
-    top = numbered.agg(F.max("blk")).first()[0]
-    parts = []
-    for b in range(0 if top is None else top + 1):
-        chunk = numbered.where(F.col("blk") == b)
-        # Bounded: about `block` rows per region, and regions are a fixed handful.
-        scored: dict = {}
-        for r in chunk.select("region", "s", *FEATURES).collect():
-            scored.setdefault(r["region"], ([], []))
-            scored[r["region"]][0].append(r["s"])
-            scored[r["region"]][1].append([r[f] for f in FEATURES])
-        scored = {reg: (np.array(i), np.array(x, dtype=float)) for reg, (i, x) in scored.items()}
-        parts.append(labels.mapInPandas(_distance_sums(spark.sparkContext.broadcast(scored),
-                                                       bc_ks), _SUMS))
-    if not parts:
-        return spark.createDataFrame([], "region string, k int, score double, scored long, "
-                                         "points long, sampled boolean")
-    sums = parts[0]
-    for p in parts[1:]:
-        sums = sums.unionByName(p)
-    sums = sums.groupBy("region", "s", "k", "label").agg(F.sum("dist").alias("dist"))
-    sizes = assigned.groupBy("region", "k", "label").agg(F.sum("w").alias("n"))
-    own = numbered.join(assigned.select("region", "pid", "k", "label"), ["region", "pid"]) \
-        .select("region", "s", "w", "k", F.col("label").alias("own"))
-    per = (sums.join(sizes, ["region", "k", "label"])
-           .join(own, ["region", "s", "k"])
-           .groupBy("region", "s", "k", "w")
-           .agg(F.max(F.when(F.col("label") == F.col("own"),
-                             F.struct(F.col("n"), F.col("dist")))).alias("mine"),
-                F.min(F.when(F.col("label") != F.col("own"), F.col("dist") / F.col("n"))).alias("b")))
-    a = F.try_divide(F.col("mine.dist"), F.col("mine.n") - 1)
-    sil = (F.when(F.col("mine.n") <= 1, F.lit(0.0))
-           .otherwise(F.coalesce(F.try_divide(F.col("b") - a, F.greatest(a, F.col("b"))), F.lit(0.0))))
-    counts = assigned.groupBy("region").agg(F.countDistinct("pid").alias("d"))
-    n_points = assigned.groupBy("region", "k").agg(F.sum("w").alias("points"))
-    sampled = (F.col("d") > sample) if sample else F.lit(False)
-    return (per.withColumn("sil", sil)
+    fits = F.sort_array(F.collect_list(F.struct("k", "label")))
+    points = assigned.groupBy("region", "pid", "w", *FEATURES).agg(fits.alias("fits"))
+    width = _slot(params.k_max + 1)
+    sizes = assigned.groupBy("region").agg(
+        F.count_distinct("pid").alias("d"),
+        F.array(*(F.coalesce(F.sum(F.when(F.expr(f"k * (k - 1) div 2 + label = {i}"), F.col("w"))), F.lit(0))
+                  for i in range(width))).alias("sizes"))
+    u = F.pmod(F.xxhash64(F.lit(params.seed), F.col("pid")), F.lit(1 << 40)) / float(1 << 40)
+    placed = (points.join(F.broadcast(sizes.select("region", "d")), "region").withColumn("u", u)  # one row for each region
+              .withColumn("blocks", F.ceil(F.col("d") / params.silhouette_block).cast("int"))
+              .withColumn("block", F.floor(F.col("u") * F.col("blocks")).cast("int")))
+    scored, groups = placed, F.col("blocks")
+    if sample:
+        scored, groups = placed.where(F.col("u") * F.col("d") < sample).withColumn("block", F.lit(0)), F.lit(1)
+    pair = ["region", "scored_block", "other_block"]
+    left = scored.select("region", F.col("block").alias("scored_block"), "pid", *FEATURES,
+                         F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other_block"))
+    right = placed.select("region", F.explode(F.sequence(F.lit(0), groups - 1)).alias("scored_block"),
+                          F.col("block").alias("other_block"), "w", *FEATURES,
+                          F.col("fits.k").alias("ks"), F.col("fits.label").alias("labels"))
+    right = right.toDF(*right.columns)  # both sides come from the same points, so one needs columns of its own
+    sums = (left.groupBy(*pair).cogroup(right.groupBy(*pair)).applyInPandas(distance_sums, _SUMS)
+            .groupBy("region", "pid")
+            .agg(F.array(*(F.sum(F.get("sums", F.lit(i))) for i in range(width))).alias("sums")))
+    first = "k * (k - 1) div 2"
+    mean_to = F.expr(f"""array_min(transform(sequence(0, k - 1), other -> if(other = label, null,
+        try_divide(get(sums, int({first}) + other), get(sizes, int({first}) + other)))))""")
+    own = F.expr(f"int({first}) + label")
+    a = F.try_divide(F.get("sums", own), F.get("sizes", own) - 1)
+    sil = F.when(F.get("sizes", own) <= 1, 0.0).otherwise(
+        F.coalesce(F.try_divide(F.col("b") - F.col("a"), F.greatest("a", "b")), F.lit(0.0)))
+    return (sums.join(points.select("region", "pid", "w", "fits"), ["region", "pid"])
+            .join(F.broadcast(sizes), "region")
+            .select("region", "w", "d", "sums", "sizes", F.inline("fits"))
+            .withColumn("a", a).withColumn("b", mean_to).withColumn("sil", sil)
             .groupBy("region", "k")
-            .agg((F.sum(F.col("sil") * F.col("w")) / F.sum("w")).alias("score"),
-                 F.count("*").alias("scored"))
-            .join(n_points, ["region", "k"]).join(counts, "region")
-            .select("region", "k", "score", "scored", F.col("points").cast("long"),
-                    sampled.alias("sampled")))
-
-
-def _distance_sums(bc_scored, bc_ks):
-    """A mapInPandas function: for each batch of points, add w * distance to
-    every broadcast scored point of the batch's region, binned by
-    (k, label); emit the sums once per partition."""
-    feats = list(FEATURES)
-
-    def run(batches):
-        sc_all, ks_all = bc_scored.value, bc_ks.value
-        acc = {}
-        for b in batches:
-            for reg, g in b.groupby("region"):
-                if reg not in sc_all:
-                    continue
-                _, s_x = sc_all[reg]
-                k_list = ks_all[reg]
-                offsets = np.cumsum([0] + k_list)
-                x = g[feats].to_numpy(dtype=float)
-                w = g["w"].to_numpy(dtype=float)
-                lab = np.stack(g["labels"].to_numpy()).astype(int)
-                onehot = np.zeros((len(g), offsets[-1]))
-                rows = np.arange(len(g))
-                for j in range(len(k_list)):
-                    onehot[rows, offsets[j] + lab[:, j]] = w
-                total = acc.setdefault(reg, np.zeros((len(s_x), offsets[-1])))
-                s_sq = (s_x ** 2).sum(1)[:, None]
-                for start in range(0, len(g), 2048):
-                    xs = x[start:start + 2048]
-                    d2 = s_sq + (xs ** 2).sum(1)[None, :] - 2.0 * (s_x @ xs.T)
-                    total += np.sqrt(np.maximum(d2, 0.0)) @ onehot[start:start + 2048]
-        for reg, total in acc.items():
-            s_idx, _ = sc_all[reg]
-            k_list = ks_all[reg]
-            ks_col = np.concatenate([np.full(k, k) for k in k_list])
-            lab_col = np.concatenate([np.arange(k) for k in k_list])
-            n_s = len(s_idx)
-            yield pd.DataFrame({
-                "region": reg,
-                "s": np.repeat(s_idx, len(ks_col)).astype("int64"),
-                "k": np.tile(ks_col, n_s).astype("int32"),
-                "label": np.tile(lab_col, n_s).astype("int32"),
-                "dist": total.reshape(-1)})
-
-    return run
+            .agg((F.sum(F.col("sil") * F.col("w")) / F.sum("w")).alias("score"), F.count("*").alias("scored"),
+                 F.first(F.aggregate(F.expr(f"slice(sizes, int({first}) + 1, k)"), F.lit(0).cast("long"), lambda n, m: n + m)).alias("points"),
+                 F.first(F.col("d") > sample if sample else F.lit(False)).alias("sampled")))
 
 
 def select_best_k(scores: DataFrame) -> DataFrame:
