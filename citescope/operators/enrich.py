@@ -107,7 +107,8 @@ def journal_null_audit(final: DataFrame) -> DataFrame:
     null_j = F.count_if(F.col("journal").isNull()).alias("null_journal")
     per = final.groupBy("source_issn").agg(null_j, F.count("*").alias("rows")) \
         .select(F.lit("source").alias("level"), "source_issn", "null_journal", "rows")
-    overall = final.agg(null_j, F.count("*").alias("rows")) \
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c)
+    overall = per.agg(total("null_journal"), total("rows")) \
         .select(F.lit("all").alias("level"), F.lit(None).cast("string").alias("source_issn"),
                 "null_journal", "rows")
     return per.unionByName(overall)

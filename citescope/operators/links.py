@@ -30,9 +30,10 @@ def extract_link_dois(links: DataFrame) -> DataFrame:
         F.coalesce(has_doi(F.col("cited")), F.lit(False)).alias("cited_has_doi"))
 
 
-def harvest_links(articles: DataFrame, links: DataFrame) -> DataFrame:
+def harvest_links(articles: DataFrame, links: DataFrame, *more: str) -> DataFrame:
     """Incoming and outgoing links of the articles' distinct DOIs: mode,
-    source_doi (the article) and related_doi (the work on the other side).
+    source_doi (the article), related_doi (the work on the other side) and the
+    columns of `links` named in `more`.
 
     Only the usable response of each (DOI, mode) counts; copies count once,
     two items of one response stay two rows; empty identifiers are dropped.
@@ -44,7 +45,7 @@ def harvest_links(articles: DataFrame, links: DataFrame) -> DataFrame:
     return (usable_link_rows(asked)
             .where(value.isNotNull() & (value != ""))
             .select("mode", F.col("request_key").alias("source_doi"),
-                    extract_doi(value).alias("related_doi")))
+                    extract_doi(value).alias("related_doi"), *more))
 
 
 def related_dois(links: DataFrame) -> DataFrame:

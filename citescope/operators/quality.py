@@ -53,8 +53,9 @@ def pooled_error_rate(rates: DataFrame) -> DataFrame:
 def report_journal_names(top: DataFrame, final: DataFrame) -> DataFrame:
     """Name each top competitor ISSN: the final table's title for that ISSN
     piece if the table has the ISSN ('Unknown' when all its titles are
-    null), else the ranking's journal, else 'Unknown'."""
-    in_final = (final.groupBy("issn")
+    null), else the ranking's journal, else 'Unknown'. Only rows of these
+    few ISSNs are grouped."""
+    in_final = (final.join(F.broadcast(top.select("issn").distinct()), "issn", "left_semi").groupBy("issn")
                 .agg(F.first("journal", ignorenulls=True).alias("f_name"))
                 .withColumn("in_final", F.lit(True)))
     firsts = top.groupBy("issn").agg(F.min_by("journal", "position").alias("t_name"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from citescope.functions import classify_region
+
 INST = ["affiliation", "country"]
 
 
@@ -83,6 +85,35 @@ def cluster_collaboration(clusters: DataFrame, edges: DataFrame) -> DataFrame:
                     "works", "edges"))
 
 
+def collaboration_by_region(edges: DataFrame) -> DataFrame:
+    """(a_region, b_region, weight): co-authorship weights summed between world
+    regions; each unordered pair of regions once, a region with itself included."""
+    a, b = classify_region(F.col("a_country")), classify_region(F.col("b_country"))
+    return (edges.groupBy(F.least(a, b).alias("a_region"), F.greatest(a, b).alias("b_region"))
+            .agg(F.sum("works").cast("long").alias("weight")))
+
+
+def journal_impact_by_year(articles: DataFrame, citations: DataFrame, years: list[int]) -> DataFrame:
+    """(year, works, citations, impact): for each of `years`, the articles of
+    the two years before, the citations of that year to them, and citations per
+    work (null without works).
+
+    citations: source_doi (the cited article), related_doi and creation; a pair
+    of works counts once, in its earliest year, as does an article. Only
+    counts per year are joined, so the result has one small row for each year."""
+    works = (articles.select("doi", publication_year(F.col("published_date")).alias("of"))
+             .where("doi is not null and of is not null").groupBy("doi").agg(F.min("of").alias("of")))
+    cited = (citations.select("source_doi", "related_doi", publication_year(F.col("creation")).alias("year"))
+             .where("year is not null").groupBy("source_doi", "related_doi").agg(F.min("year").alias("year"))
+             .join(works, F.col("source_doi") == F.col("doi")).where("year - of in (1, 2)")
+             .groupBy("year").agg(F.count("*").alias("citations")))
+    per_year = works.select(F.explode(F.array(F.expr("of + 1"), F.expr("of + 2"))).alias("year")).groupBy("year").agg(F.count("*").alias("works"))
+    asked = articles.sparkSession.createDataFrame([(y,) for y in years], "year int")
+    return (asked.join(per_year, "year", "left").join(cited, "year", "left")
+            .select("year", F.coalesce("works", F.lit(0)).alias("works"), F.coalesce("citations", F.lit(0)).alias("citations"))
+            .withColumn("impact", F.try_divide("citations", "works")))
+
+
 def journal_trend_by_year(final: DataFrame) -> DataFrame:
     """Per (journal, publication year): distinct works, authorship rows and
     distinct institutions, the dashboard's trend lines. Rows are attributed
@@ -99,20 +130,24 @@ def journal_trend_by_year(final: DataFrame) -> DataFrame:
                  F.count_distinct("inst").alias("institutions")))
 
 
-LEVELS = {0: "journal,year", 1: "journal", 2: "year", 3: ""}
-
-
 def publication_cube(final: DataFrame) -> DataFrame:
     """Distinct works and institutions for every (journal or all, year or
     all) choice; `level` names the grouped columns, and a null value inside
-    a grouped column is a group of its own."""
-    inst = F.when(F.col("affiliation").isNotNull() & F.col("country").isNotNull(),
-                  F.struct("affiliation", "country"))
-    base = final.select("journal", publication_year(F.col("published_date")).alias("year"),
-                        "doi", inst.alias("inst"))
-    level = F.element_at(F.create_map(*[x for k, v in LEVELS.items() for x in (F.lit(k), F.lit(v))]),
-                         F.grouping_id("journal", "year").cast("int"))
-    return (base.cube("journal", "year")
-            .agg(level.alias("level"), F.count_distinct("doi").alias("works"),
-                 F.count_distinct("inst").alias("institutions"))
-            .select("level", "journal", "year", "works", "institutions"))
+    a grouped column is a group of its own.
+
+    Works and institutions become items of one column. The fanned-out rows are
+    first reduced to distinct items of a journal and year, so that only those
+    are copied for each choice."""
+    text = lambda c: F.col(c).cast("string")
+    nothing = F.lit(None).cast("string")
+    inst = F.when(F.col("affiliation").isNotNull(), text("country"))
+    items = (final.select("journal", publication_year(F.col("published_date")).alias("year"), F.explode(F.array(
+                 F.struct(text("doi").alias("name"), nothing.alias("country")),
+                 F.struct(F.when(F.col("country").isNotNull(), text("affiliation")).alias("name"), inst.alias("country")))).alias("item"))
+             .distinct())
+    choices = [["journal", "year"], ["journal"], ["year"], []]
+    level = F.concat_ws(",", *(F.when(F.grouping(c) == 0, F.lit(c)) for c in ("journal", "year")))
+    return (items.groupingSets([[*c, "item"] for c in choices], "journal", "year", "item").agg(level.alias("level"))
+            .groupBy("level", "journal", "year")
+            .agg(F.count_if(F.expr("item.name is not null and item.country is null")).alias("works"),
+                 F.count_if(F.expr("item.country is not null")).alias("institutions")))

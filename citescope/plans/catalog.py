@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citescope import schemas
-from citescope.operators import clustering, enrich, harvest, institutions, links, quality, views
+from citescope.operators import clustering, enrich, harvest, institutions, links, quality, requests, views
 from citescope.plans.study import Study
 from citescope.sources import jsonio, store
 from citescope.sources.landed import (malformed_bodies, read_landed, response_status,
@@ -384,3 +384,25 @@ def author_journal_overlap(spark: SparkSession, root: str) -> DataFrame:
     """Authors who publish both in the base journal and in a competitor."""
     s = study(spark, root)
     return enrich.author_journal_overlap(s.final, s.base_issn)
+
+
+def institution_collaboration_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Co-authorship weights between world regions."""
+    return views.collaboration_by_region(study(spark, root).coauthorship_edges)
+
+
+def journal_impact_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """The base journal's two-year impact in each of the last three full years."""
+    s = study(spark, root)
+    citations = links.harvest_links(s.base_articles, s.landed("link_records").where(F.col("mode") == links.CITATIONS), "creation")
+    return views.journal_impact_by_year(s.base_articles, citations, [s.params.as_of.year - n for n in (3, 2, 1)])
+
+
+def next_harvest_requests(spark: SparkSession, root: str) -> DataFrame:
+    """The requests that the study needs and that have no usable response yet."""
+    s = study(spark, root)
+    articles = (s.base_articles.select("doi", F.lit(True).alias("is_base"))
+                .union(s.competitor_articles.select("doi", F.lit(False))))
+    needed = requests.needs(s.base_issn, s.valid_issns, articles, links.related_dois(s.links).select("doi"), s.venues, s.final)
+    usable = {"work_pages": s.pages, "work_records": s.records, "venue_lookups": s.venues, "journal_lookups": s.journals}
+    return requests.next_requests(needed, {name: s.landed(name) for name in [*usable, "link_records"]}, usable)

@@ -53,11 +53,14 @@ def parsed_responses(landed: DataFrame, schema: StructType) -> DataFrame:
 
 def malformed_bodies(landed: DataFrame, schema: StructType,
                      keys: Sequence[str] = ("request_key",)) -> DataFrame:
-    """Per key, the status-200 rows whose body is missing or does not parse."""
+    """Per key, the status-200 rows whose body is missing or does not parse.
+
+    Bodies are judged before copies of a response are dropped, so that only
+    the verdicts are shuffled."""
     rec = parse_body(F.col("body"), schema)
     bad = F.col("body").isNull() | rec.isNull() | rec[CORRUPT].isNotNull()
-    return (landed.where(F.col("status") == 200).distinct()
-            .groupBy(*keys).agg(F.count_if(bad).alias("malformed")))
+    return (landed.where(F.col("status") == 200).select(*keys, "response_id", bad.alias("bad")).distinct()
+            .groupBy(*keys).agg(F.count_if("bad").alias("malformed")))
 
 
 def usable_responses(landed: DataFrame, schema: StructType,

@@ -32,7 +32,8 @@ JOBS = [
     "institution_leadership_share", "institution_journal_publications",
     "minmax_scale_by_region", "small_region_fallback", "top_institutions_by_year",
     "coauthorship_edges", "publication_cube", "journal_trend_by_year", "republish_journal_partitions",
-    "failure_ledgers", "author_journal_overlap",
+    "failure_ledgers", "author_journal_overlap", "institution_collaboration_by_region",
+    "journal_impact_by_year", "next_harvest_requests",
 ]
 
 KEYS = {
