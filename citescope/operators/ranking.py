@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citescope.functions import strip_blanks
@@ -22,28 +22,30 @@ def score_journals(links: DataFrame, journal_map: DataFrame) -> DataFrame:
 
 def rank_journals(scores: DataFrame) -> DataFrame:
     """Rank all journals, the base one included: highest total_score first,
-    ties by journal then issn (code point order); ranks are consecutive.
-
-    The rank is computed without a global window: rows are range-partitioned
-    and sorted on the ranking keys, each row gets its position inside its
-    partition, and a small table of per-partition row counts (one row per
-    partition) supplies each partition's offset. The sorted rows are
-    checkpointed first, so the counts and the positions come from one and
-    the same sort.
+    ties by journal then issn (code point order); ranks are consecutive."""
+    return numbered(scores, [F.desc("total_score"), F.col("journal"), F.col("issn")], "rank")
+
+
+def numbered(df: DataFrame, keys: list[Column], name: str) -> DataFrame:
+    """df with the column `name`: each row's number, from 1, in the order of keys.
+
+    The number is computed without a global window: rows are range-partitioned
+    and sorted on the keys, each row gets its position inside its partition,
+    and a small table of per-partition row counts (one row per partition)
+    supplies each partition's offset. The sorted rows are checkpointed first,
+    so the counts and the positions come from one and the same sort.
     """
-    spark = scores.sparkSession
-    keys = [F.desc("total_score"), F.col("journal"), F.col("issn")]
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (scores.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = (df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
                .withColumn("_p", F.spark_partition_id())
                .withColumn("_i", F.monotonically_increasing_id())
                .checkpoint(eager=True))
     before = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (ordered.groupBy("_p").agg(F.count("*").alias("_n"), F.min("_i").alias("_i0"))
                .withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))))
-    rank = (F.col("_off") + F.col("_i") - F.col("_i0") + 1).cast("int")
+    number = (F.col("_off") + F.col("_i") - F.col("_i0") + 1).cast("int")
     return (ordered.join(F.broadcast(offsets.select("_p", "_off", "_i0")), "_p")
-            .select(*scores.columns, rank.alias("rank")))
+            .select(*df.columns, number.alias(name)))
 
 
 def competitor_ranking(links: DataFrame, journal_map: DataFrame) -> DataFrame:

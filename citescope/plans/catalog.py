@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citescope import schemas
-from citescope.operators import clustering, enrich, harvest, institutions, links, quality, requests, views
+from citescope.operators import (clustering, enrich, harvest, institutions, leads, links, quality, requests, variants,
+                                 views)
 from citescope.plans.study import Study
 from citescope.sources import jsonio, store
 from citescope.sources.landed import (malformed_bodies, read_landed, response_status,
@@ -406,3 +407,14 @@ def next_harvest_requests(spark: SparkSession, root: str) -> DataFrame:
     needed = requests.needs(s.base_issn, s.valid_issns, articles, links.related_dois(s.links).select("doi"), s.venues, s.final)
     usable = {"work_pages": s.pages, "work_records": s.records, "venue_lookups": s.venues, "journal_lookups": s.journals}
     return requests.next_requests(needed, {name: s.landed(name) for name in [*usable, "link_records"]}, usable)
+
+
+def merge_institution_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Every spelling of an institution with the institution it belongs to."""
+    return variants.merge_institution_variants(study(spark, root).final)
+
+
+def institution_leads(spark: SparkSession, root: str) -> DataFrame:
+    """Institutions by how likely they are to publish in the base journal next year."""
+    s = study(spark, root)
+    return leads.institution_leads(s.final, s.base_issn, s.params.until_year)
