@@ -25,6 +25,11 @@ class StudyParams:
     seed: seed of the k-means initialisation order.
     silhouette_block: about how many distinct feature vectors of a region a
         task compares with as many others; every vector is scored.
+    keep_undated: whether works without a year count as inside the window.
+    null_author_matches: whether authors without an id count as one author
+        when authors of the base journal are marked.
+    count_lead_works: whether an institution's leadership share counts works
+        (with a lead author of its own) instead of authorship rows.
     """
 
     base_issn: str | None = None
@@ -36,6 +41,9 @@ class StudyParams:
     min_region_rows: int = 3
     seed: int = 42
     silhouette_block: int = 4000
+    keep_undated: bool = True
+    null_author_matches: bool = True
+    count_lead_works: bool = False
     extra_excluded_issns: tuple[str, ...] = field(default_factory=tuple)
 
     @property

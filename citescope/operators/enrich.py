@@ -74,7 +74,7 @@ FINAL_COLS = AUTHOR_COLS + ["source_issn", "region", "cites", "referenced",
 
 
 def final_database(competitor_authors: DataFrame, base_authors: DataFrame, links: DataFrame,
-                   titles: DataFrame, base_issn: str) -> DataFrame:
+                   titles: DataFrame, base_issn: str, null_author_matches: bool = True) -> DataFrame:
     """Union, region, link counts, ISSN fan-out, base-author flag, title.
 
     The fan-out comes before the flag and the title, which both look at the
@@ -83,7 +83,7 @@ def final_database(competitor_authors: DataFrame, base_authors: DataFrame, links
     df = df.withColumn("region", classify_region(F.col("country")))
     df = attach_link_counts(df, links)
     df = explode_issns(df)
-    df = flag_journal_authors(df, base_issn)
+    df = flag_journal_authors(df, base_issn, null_author_matches)
     df = attach_journal_title(df, titles)
     return df.select(*FINAL_COLS)
 

@@ -65,19 +65,21 @@ def normalize_articles(items: DataFrame, pad: bool, *keep: str) -> DataFrame:
         w["type"].alias("type"))
 
 
-def base_articles(pages: DataFrame, base_issn: str, from_year: int, until_year: int) -> DataFrame:
+def base_articles(pages: DataFrame, base_issn: str, from_year: int, until_year: int,
+                  keep_undated: bool = True) -> DataFrame:
     """The base journal's works inside the window, dates zero-padded."""
     items = page_items(pages.where(F.col("request_key") == base_issn))
-    return normalize_articles(items.where(in_window(F.col("w"), from_year, until_year)), pad=True)
+    return normalize_articles(items.where(in_window(F.col("w"), from_year, until_year, keep_undated)), pad=True)
 
 
-def competitor_articles(pages: DataFrame, issns: DataFrame, from_year: int, until_year: int) -> DataFrame:
+def competitor_articles(pages: DataFrame, issns: DataFrame, from_year: int, until_year: int,
+                        keep_undated: bool = True) -> DataFrame:
     """Every chosen competitor's works inside the base window, tagged with
     source_issn; dates unpadded. `issns` (column issn) is the short list of
     chosen journals (at most top_n rows), so it is broadcast."""
     chosen = F.broadcast(issns.select(F.col("issn").alias("request_key")).distinct())
     items = page_items(pages.join(chosen, "request_key"))
-    items = items.where(in_window(F.col("w"), from_year, until_year))
+    items = items.where(in_window(F.col("w"), from_year, until_year, keep_undated))
     return normalize_articles(items.withColumnRenamed("request_key", "source_issn"),
                               False, "source_issn")
 

@@ -6,7 +6,7 @@ part null are left out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citescope.functions import classify_region, rounded_share
@@ -37,12 +37,20 @@ def institution_counts(final: DataFrame, base_issn: str) -> DataFrame:
     return per_doi.groupBy(*INST).agg(
         F.count_if(has_doi).alias("publications"),
         F.count_if(has_doi & F.col("is_open")).alias("oa_works"),
+        F.count_if(has_doi & (F.col("lead_rows") > 0)).alias("lead_works"),
         F.sum("lead_rows").cast("long").alias("lead_rows"),
         F.sum("rows").cast("long").alias("rows"),
         F.count_if(has_doi & F.coalesce(F.col("in_base"), F.lit(False))).alias("journal_publications"))
 
 
-def institution_features(final: DataFrame, base_issn: str) -> DataFrame:
+def leadership_share(count_works: bool = False) -> Column:
+    """Lead authorships among an institution's rows or, with count_works, works
+    with a lead author of its own among its works."""
+    part, whole = ("lead_works", "publications") if count_works else ("lead_rows", "rows")
+    return rounded_share(F.col(part), F.col(whole)).alias("leadership_percentage")
+
+
+def institution_features(final: DataFrame, base_issn: str, count_lead_works: bool = False) -> DataFrame:
     """(institution, country, publications, region, oa_percentage,
     leadership_percentage, journal_publications); both shares lie in 0-1."""
     c = institution_counts(final, base_issn)
@@ -50,7 +58,7 @@ def institution_features(final: DataFrame, base_issn: str) -> DataFrame:
         F.col("affiliation").alias("institution"), "country", "publications",
         classify_region(F.col("country")).alias("region"),
         rounded_share(F.col("oa_works"), F.col("publications")).alias("oa_percentage"),
-        rounded_share(F.col("lead_rows"), F.col("rows")).alias("leadership_percentage"),
+        leadership_share(count_lead_works),
         "journal_publications")
 
 
@@ -68,7 +76,7 @@ def institution_oa_share(final: DataFrame, base_issn: str) -> DataFrame:
 def institution_leadership_share(final: DataFrame, base_issn: str) -> DataFrame:
     c = institution_counts(final, base_issn)
     return c.select(F.col("affiliation").alias("institution"), "country", "lead_rows", "rows",
-                    rounded_share(F.col("lead_rows"), F.col("rows")).alias("leadership_percentage"))
+                    leadership_share())
 
 
 def institution_journal_publications(final: DataFrame, base_issn: str) -> DataFrame:

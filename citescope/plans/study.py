@@ -128,7 +128,7 @@ class Study:
 
     @cached_property
     def base_articles(self) -> DataFrame:
-        return self.keep(harvest.base_articles(self.pages, self.base_issn, *self.window))
+        return self.keep(harvest.base_articles(self.pages, self.base_issn, *self.window, self.params.keep_undated))
 
     @cached_property
     def manifest(self) -> DataFrame:
@@ -169,7 +169,8 @@ class Study:
 
     @cached_property
     def competitor_articles(self) -> DataFrame:
-        return self.keep(harvest.competitor_articles(self.pages, self.valid_issns, *self.window))
+        return self.keep(harvest.competitor_articles(self.pages, self.valid_issns, *self.window,
+                                                     self.params.keep_undated))
 
     @cached_property
     def competitor_manifest(self) -> DataFrame:
@@ -194,7 +195,7 @@ class Study:
     @cached_property
     def final(self) -> DataFrame:
         return self.keep(enrich.final_database(self.competitor_authors, self.base_authors, self.links,
-                                     self.titles, self.base_issn))
+                                     self.titles, self.base_issn, self.params.null_author_matches))
 
     @cached_property
     def competitor_rates(self) -> DataFrame:
@@ -216,7 +217,7 @@ class Study:
 
     @cached_property
     def features(self) -> DataFrame:
-        return institutions.institution_features(self.final, self.base_issn)
+        return institutions.institution_features(self.final, self.base_issn, self.params.count_lead_works)
 
     def region_clusters(self, features: DataFrame | None = None) -> DataFrame:
         return clustering.region_clusters(features if features is not None else self.features,

@@ -7,8 +7,10 @@ import json
 
 import pytest
 
+from citescope.config import StudyParams
 from citescope.operators import views
 from citescope.plans import catalog
+from citescope.plans.study import Study
 from citescope.schemas import LANDED
 from tests.conftest import rows
 
@@ -94,3 +96,9 @@ def test_failures_and_open_requests(spark, landed):
 
 def test_two_year_impact(spark, landed):
     assert rows(catalog.journal_impact_by_year(spark, landed)) == [(2023, 0, 0, None), (2024, 4, 4, 1.0), (2025, 4, 0, 0.0)]
+
+
+def test_switches(spark, landed):
+    study = Study(spark, landed, StudyParams(base_issn=BASE, null_author_matches=False, count_lead_works=True), persist=False)
+    assert rows(study.final.where("journal_author = 'yes'").groupBy("doi").count()) == [("b1", 4), ("c1", 2)]
+    assert rows(study.features.select("institution", "leadership_percentage")) == [("X", 1.0), ("Y", 1.0), ("Z", 1.0)]
