@@ -63,10 +63,11 @@ def malformed_bodies(landed: DataFrame, schema: StructType,
             .groupBy(*keys).agg(F.count_if("bad").alias("malformed")))
 
 
-def usable_responses(landed: DataFrame, schema: StructType,
-                     keys: Sequence[str] = ("request_key",)) -> DataFrame:
+def usable_responses(landed: DataFrame, schema: StructType, keys: Sequence[str] = ("request_key",),
+                     earlier: DataFrame | None = None) -> DataFrame:
     """One row per key that has a usable response: keys, response_id,
-    attempt, fetched_at and the parsed `record`.
+    attempt, fetched_at and the parsed `record`. `earlier` is the result for
+    responses that landed before these, and is brought up to date.
 
     One shuffle on the keys; the record carried through it is the parsed,
     field-pruned struct rather than the raw body.
@@ -74,44 +75,80 @@ def usable_responses(landed: DataFrame, schema: StructType,
     cols = [F.col(k) for k in keys]
     winner = F.min_by(F.struct("response_id", "attempt", "fetched_at", "record"),
                       F.struct(*ORDER))
-    return (parsed_responses(landed, schema)
-            .groupBy(*cols).agg(winner.alias("u"))
+    parsed = parsed_responses(landed, schema)
+    if earlier is not None:
+        parsed = parsed.select(*earlier.columns).union(earlier)
+    return (parsed.groupBy(*cols).agg(winner.alias("u"))
             .select(*cols, "u.response_id", "u.attempt", "u.fetched_at", "u.record"))
 
 
-def landed_signature(spark: SparkSession, root: str, name: str, extra: str = "") -> str:
-    """A digest of a landed table's files (names, sizes, modification times),
-    so that anything derived from it is recomputed when new files land."""
-    path = table_path(root, name)
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
+def landed_files(spark: SparkSession, root: str, name: str) -> dict[str, str]:
+    """The files of a landed table by an identity that changes with their content (path, size, modification time)."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    files, found = [], fs.listFiles(p, True)
+    files, found = {}, fs.listFiles(p, True)
     while found.hasNext():
         st = found.next()
-        files.append(f"{st.getPath()}:{st.getLen()}:{st.getModificationTime()}")
-    files.sort()
-    text = "|".join([fs.makeQualified(p).toString(), *files, extra])
-    return hashlib.sha1(text.encode()).hexdigest()[:20]
+        if not st.getPath().getName().startswith(("_", ".")):
+            files[f"{st.getPath()}:{st.getLen()}:{st.getModificationTime()}"] = st.getPath().toString()
+    return files
+
+
+def landed_signature(spark: SparkSession, root: str, name: str) -> str:
+    """A digest of a landed table's files, so that anything derived from it is
+    recomputed when new files land."""
+    return _digest([table_path(root, name), *sorted(landed_files(spark, root, name))])
+
+
+def _digest(parts: Sequence[str]) -> str:
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:20]
 
 
 def stored_usable_responses(spark: SparkSession, root: str, name: str, schema: StructType,
                             keys: Sequence[str] = ("request_key",)) -> DataFrame:
-    """`usable_responses` of a landed table, parsed once and kept as Parquet.
+    """`usable_responses` of a landed table, each file parsed once, kept as Parquet.
 
-    JSON bodies are parsed a single time per version of the landed files;
-    every later job reads the columnar parsed records, and Parquet's nested
-    column pruning reads only the fields a job uses. The table lives under
-    the session's checkpoint directory, named by the landed files' digest.
+    Later jobs read the columnar parsed records, and Parquet's nested column
+    pruning reads only the fields a job uses. The table lives under the
+    session's checkpoint directory, named by the landed files' digest. When
+    files were only added since an earlier table was stored, just those are
+    parsed and the earlier table is brought up to date with them.
     """
-    sig = landed_signature(spark, root, name, f"{schema.simpleString()}|{','.join(keys)}")
-    out = f"{checkpoint_dir(spark)}/citescope/usable/{name}-{sig}"
+    files = landed_files(spark, root, name)
+    tables = f"{checkpoint_dir(spark)}/citescope/usable/{name}-{_digest([table_path(root, name), schema.simpleString(), *keys])}"
+    version = _digest(sorted(files))
+    out = f"{tables}/{version}"
     if not committed(spark, out):
-        usable_responses(read_landed(spark, root, name), schema, keys) \
-            .write.mode("overwrite").parquet(out)
+        known, new = parsed_before(spark, f"{tables}/files", files)
+        if known is None:
+            usable = usable_responses(read_landed(spark, root, name), schema, keys)
+        else:
+            usable = usable_responses(spark.read.schema(LANDED[name]).parquet(*new), schema, keys,
+                                      spark.read.parquet(f"{tables}/{known}"))
+        usable.write.mode("overwrite").parquet(out)
+        spark.createDataFrame([(version, f) for f in files], "version string, file string").coalesce(1) \
+            .write.mode("append").parquet(f"{tables}/files")
     return spark.read.parquet(out)
 
 
+def parsed_before(spark: SparkSession, lists: str, files: dict[str, str]) -> tuple[str | None, list[str]]:
+    """The stored table that covers most of the given files and no other file
+    (None: there is none), and the paths of the files that it lacks.
+
+    `lists` holds a row (version, file) for each file behind a stored table."""
+    if not committed(spark, lists):
+        return None, list(files.values())
+    listed = spark.read.parquet(lists).distinct()
+    present = spark.createDataFrame([(f, True) for f in files], "file string, present boolean")
+    best = (listed.join(present, "file", "left").groupBy("version")
+            .agg(F.count("*").alias("files"), F.count("present").alias("present"))
+            .where("files = present").orderBy(F.desc("files"), "version").first())
+    if best is None:
+        return None, list(files.values())
+    covered = {r.file for r in listed.where(F.col("version") == best.version).collect()}
+    return best.version, [path for f, path in files.items() if f not in covered]
+
+
 def response_status(landed: DataFrame, usable: DataFrame) -> DataFrame:
     """Per distinct request_key of `landed`: whether a usable response exists
     (a row of `usable`, the result of `usable_responses`), that response's
