@@ -30,7 +30,7 @@ def scan_work_pages(pages: DataFrame) -> DataFrame:
     return page_items(pages).select(
         "request_key", "page", "item",
         w["DOI"].alias("doi"), w["type"].alias("type"),
-        F.coalesce(F.size(w["ISSN"]), F.lit(0)).alias("issn_count"),
+        F.coalesce(F.array_size(w["ISSN"]), F.lit(0)).alias("issn_count"),
         date_key(w).alias("date_key"),
         F.get(pick_date_parts(w), 0).alias("year"))
 
@@ -152,7 +152,7 @@ def journal_harvest_status(landed_pages: DataFrame, pages: DataFrame) -> DataFra
     per_key = per_page.groupBy("request_key").agg(
         F.bool_or(~F.col("ok")).alias("failed"))
     usable = pages.groupBy("request_key").agg(
-        F.sum(F.coalesce(F.size("record.message.items"), F.lit(0))).alias("items"),
+        F.sum(F.coalesce(F.array_size("record.message.items"), F.lit(0))).alias("items"),
         F.count("*").alias("pages"))
     return (per_key.join(usable, "request_key", "left")
             .select(F.col("request_key").alias("issn"), "failed",
@@ -165,13 +165,13 @@ def harvest_summary(pages: DataFrame, records: DataFrame) -> DataFrame:
     """Per journal with a usable page: the total announced on its lowest
     usable page, non-empty pages, items, authorship rows of the items'
     work records and distinct item DOIs that have authors."""
-    n_items = F.coalesce(F.size("record.message.items"), F.lit(0))
+    n_items = F.coalesce(F.array_size("record.message.items"), F.lit(0))
     page_stats = pages.groupBy("request_key").agg(
         F.min_by(F.col("record.message.total-results"), F.col("page")).alias("announced"),
         F.count_if(n_items > 0).alias("nonempty_pages"),
         F.sum(n_items).cast("long").alias("articles"))
     authors = records.select(F.col("request_key").alias("doi"),
-                             F.coalesce(F.size("record.authorships"), F.lit(0)).alias("n_auth"))
+                             F.coalesce(F.array_size("record.authorships"), F.lit(0)).alias("n_auth"))
     items = page_items(pages).select("request_key", F.col("w.DOI").alias("doi"))
     item_stats = (items.join(authors, "doi", "left")
                   .groupBy("request_key").agg(

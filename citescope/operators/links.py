@@ -76,7 +76,7 @@ def resolve_journals(dois: DataFrame, venues: DataFrame, records: DataFrame) ->
                       F.col("record.message.container-title").alias("titles"),
                       F.col("record.message.ISSN").alias("issns"))
     w = records.select(F.col("request_key").alias("doi"), F.col("record.host_venue").alias("hv"))
-    from_venue = F.coalesce(F.size("titles"), F.lit(0)) > 0
+    from_venue = F.coalesce(F.array_size("titles"), F.lit(0)) > 0
     from_work = F.coalesce(F.length(F.col("hv.display_name")), F.lit(0)) > 0
     return (dois.join(v, "doi", "left").join(w, "doi", "left")
             .select("doi",
@@ -114,10 +114,10 @@ def journal_link_counts(links: DataFrame, journal_map: DataFrame) -> DataFrame:
 
 
 def citation_network(links: DataFrame, base_dois: DataFrame, base_issn: str,
-                     base_title: DataFrame, journal_map: DataFrame) -> DataFrame:
+                     journal_map: DataFrame) -> DataFrame:
     """Directed journal-to-journal edges: distinct (citing, cited) DOI pairs
-    counted per (citing_issn, cited_issn). Base articles take the base ISSN
-    (and title); other works their resolved journal."""
+    counted per (citing_issn, cited_issn). Base articles take the base ISSN,
+    other works that of their resolved journal."""
     pairs = links.select(
         F.when(F.col("mode") == CITATIONS, F.col("related_doi")).otherwise(F.col("source_doi")).alias("citing_doi"),
         F.when(F.col("mode") == CITATIONS, F.col("source_doi")).otherwise(F.col("related_doi")).alias("cited_doi"),

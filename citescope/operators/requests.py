@@ -50,7 +50,7 @@ def needs(base_issn: str, competitors: DataFrame, articles: DataFrame, related:
     work (`related`: doi), its work record if the venue has no title, and the
     journal record of each ISSN of the final table."""
     yes, doi = F.lit(True), F.col("doi")
-    titled = venues.where(F.size("record.message.container-title") > 0).select(F.col("request_key").alias("doi"))
+    titled = venues.where(F.array_size("record.message.container-title") > 0).select(F.col("request_key").alias("doi"))
     base = articles.where("is_base").withColumn("mode", F.explode(F.array(F.lit(CITATIONS), F.lit(REFERENCES))))
     journals = competitors.select("issn").union(competitors.sparkSession.createDataFrame([(base_issn,)], "issn string"))
     return [_keys(journals, "work_pages", F.col("issn"), needed=yes),

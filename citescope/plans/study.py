@@ -122,10 +122,6 @@ class Study:
 
     # Stages ----------------------------------------------------------------
 
-    @cached_property
-    def items(self) -> DataFrame:
-        return harvest.scan_work_pages(self.pages)
-
     @cached_property
     def base_articles(self) -> DataFrame:
         return self.keep(harvest.base_articles(self.pages, self.base_issn, *self.window, self.params.keep_undated))
@@ -225,9 +221,8 @@ class Study:
 
     @cached_property
     def citation_network(self) -> DataFrame:
-        base_title = self.titles.where(F.col("issn") == self.base_issn)
         return links.citation_network(self.links, self.base_articles.select("doi"),
-                                      self.base_issn, base_title, self.journal_map)
+                                      self.base_issn, self.journal_map)
 
     @cached_property
     def coauthorship_edges(self) -> DataFrame:

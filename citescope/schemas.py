@@ -131,5 +131,3 @@ REGION_CLUSTER = _struct([
     ("institution", S), ("country", S), ("publications", D), ("region", S),
     ("oa_percentage", D), ("leadership_percentage", D),
     ("journal_publications", D), ("region_cluster", I), ("region_cluster_k", I)])
-
-LEDGER = _struct([("ledger", S), ("source", S), ("key", S), ("occurrence", L)])

@@ -63,7 +63,7 @@ def record_state(rows: DataFrame) -> DataFrame:
     auth = rec["authorships"]
     usable = F.when(ok, F.struct(
         "attempt", "fetched_at", "response_id",
-        F.when(auth.isNotNull(), F.size(auth)).cast("int").alias("authorships")))
+        F.when(auth.isNotNull(), F.array_size(auth)).cast("int").alias("authorships")))
     latest = F.struct("attempt", "fetched_at", "response_id", "status")
     return (rows.select("request_key", usable.alias("usable"), latest.alias("latest"), "attempt")
             .groupBy(*KEYS)
@@ -89,7 +89,7 @@ def current_records(state: DataFrame) -> DataFrame:
         "request_key",
         F.when(F.col("usable").isNotNull(), F.lit(200)).otherwise(F.col("latest.status"))
          .cast("int").alias("status"),
-        F.size("attempts").cast("long").alias("attempts"),
+        F.array_size("attempts").cast("long").alias("attempts"),
         F.col("usable.authorships").alias("authorships"),
         F.col("usable.fetched_at").alias("fetched_at"))
 
