@@ -8,25 +8,44 @@ from pyspark.sql import functions as F
 from citescope.llm.positions import RANGES, hash_range, running_total
 from citescope.llm.storage import stored
 
-#: Each source's text goes in blocks of so many bytes; weights are rounded to one block in about so many.
-BLOCK_BYTES, PERIOD = 1 << 18, 1000
-
-#: One period of earliest-deadline-first scheduling. quotas has each source's
-#: blocks for a period. Block k (from 0) of a source may not come before
-#: floor(k * period / quota) and has to come before ceil((k + 1) * period / quota).
-#: Of the blocks that may come, the one with the earliest deadline does.
-ONE_PERIOD = """
+#: Each source's text goes in blocks of so many bytes.
+BLOCK_BYTES = 1 << 18
+#: Weights are whole numbers, the largest so high; sums of them do not depend on the order of rows.
+LARGEST = 10**12
+#: So many turns are gathered before they join the others; else each turn would copy all before it.
+TOGETHER = 256
+
+#: Block k (from 0) of a source may not come before floor(k / weight), with all
+#: weights adding up to 1, and has to come before ceil((k + 1) / weight).
+RELEASE = "cast({k} as decimal(19)) * total div {weight}"
+DEADLINE = "(cast({k} as decimal(19)) * total + total + {weight} - 1) div {weight}"
+
+#: Earliest-deadline-first scheduling. sources has each source's weight and
+#: number of blocks, next the next block of each. Of the blocks that may come,
+#: the one with the earliest deadline does; if none may, the first that will.
+TURNS = f"""
 aggregate(
-  sequence(0L, period - 1),
-  named_struct('done', transform(quotas, q -> 0L), 'turns', cast(array() as array<int>)),
-  (state, slot) -> element_at(transform(
-    array(array_min(transform(quotas, (q, i) ->
-      if(state.done[i] < q and state.done[i] * period div q <= slot,
-         named_struct('deadline', ((state.done[i] + 1) * period + q - 1) div q, 'source', i),
-         null))).source),
-    turn -> named_struct('done', transform(state.done, (d, i) -> if(i = turn, d + 1, d)),
-                         'turns', array_append(state.turns, turn))), 1),
-  state -> state.turns)
+  sequence(0L, (n_blocks - 1) div {TOGETHER}),
+  named_struct('last', named_struct('now', 0L, 'next', next, 'turns', {(none := "cast(array() as array<struct<source: int, block: bigint, slot: bigint>>)")}),
+               'turns', array({none})),
+  (all, part) -> named_struct(
+    'last', aggregate(
+      sequence(1L, least({TOGETHER}L, n_blocks - part * {TOGETHER})),
+      named_struct('now', all.last.now, 'next', all.last.next, 'turns', {none}),
+      (state, _) -> element_at(transform(
+        array(array_min(transform(state.next, b -> named_struct(
+          'slot', greatest(b.release, state.now), 'deadline', b.deadline, 'source', b.source, 'block', b.block)))),
+        turn -> named_struct(
+          'now', turn.slot + 1,
+          'next', if(turn.block + 1 < sources[turn.source].blocks,
+            transform(state.next, b -> if(b.source != turn.source, b, named_struct(
+              'source', b.source, 'block', b.block + 1,
+              'release', {RELEASE.format(k="(b.block + 1)", weight="sources[b.source].weight")},
+              'deadline', {DEADLINE.format(k="(b.block + 1)", weight="sources[b.source].weight")}))),
+            filter(state.next, b -> b.source != turn.source)),
+          'turns', array_append(state.turns, named_struct('source', turn.source, 'block', turn.block, 'slot', turn.slot)))), 1)),
+    'turns', array_append(all.turns, all.last.turns)),
+  all -> flatten(array_append(all.turns, all.last.turns)))
 """
 
 
@@ -38,30 +57,34 @@ def tempered_weights(docs: DataFrame, temperature: float = 0.7) -> DataFrame:
             .agg(F.pow(F.sum(size), F.lit(temperature)).alias("weight")))
 
 
-def turns(weights: DataFrame, period: int = PERIOD) -> DataFrame:
-    """(source, quota, period, turn, slot): the slot of each source's blocks in
-    one period. weights holds one row for each source and is gathered in one
-    row, so it is meant for up to some thousands of sources."""
-    share = F.col("weight") / F.sum("weight").over(Window.partitionBy())
-    quotas = weights.withColumn("quota", F.greatest(F.lit(1), F.round(share * period)).cast("long"))
-    table = quotas.agg(F.sort_array(F.collect_list(F.struct("source", "quota"))).alias("sources"), F.sum("quota").alias("period"))
-    table = table.where("period > 0").withColumn("quotas", F.expr("sources.quota"))
-    slots = table.select("sources", "period", F.posexplode(F.expr(ONE_PERIOD)).alias("slot", "i"))
-    turn = F.row_number().over(Window.partitionBy("i").orderBy("slot")) - 1
-    return slots.select(F.expr("sources[i].source").alias("source"), F.expr("sources[i].quota").alias("quota"),
-                        "period", turn.cast("long").alias("turn"), F.col("slot").cast("long"))
+def turns(sources: DataFrame) -> DataFrame:
+    """(source, block, slot, release, deadline): the slot of every block.
+
+    sources has the columns source, weight and blocks, the number of a source's
+    blocks. Its rows are gathered in one, and each turn looks at all sources
+    that have blocks left, so it is meant for up to some thousands of sources."""
+    whole = F.greatest(F.lit(1), F.round(F.col("weight") / F.max("weight").over(Window.partitionBy()) * LARGEST)).cast("long")
+    table = (sources.select("source", whole.alias("weight"), F.col("blocks").cast("long"))
+             .agg(F.sort_array(F.collect_list(F.struct("source", "weight", "blocks"))).alias("sources"),
+                  F.sum("weight").alias("total"), F.sum("blocks").alias("n_blocks")).where("n_blocks > 0"))
+    first = f"""filter(transform(sources, (s, i) -> named_struct('source', i, 'block', 0L, 'release', 0L,
+        'deadline', {DEADLINE.format(k="0", weight="s.weight")})), b -> sources[b.source].blocks > 0)"""
+    slots = table.withColumn("next", F.expr(first)).select("sources", "total", F.explode(F.expr(TURNS)).alias("turn"))
+    return (slots.select(F.expr("sources[turn.source]").alias("of"), "total", "turn.block", "turn.slot")
+            .select("of.source", "block", "slot", F.expr(RELEASE.format(k="block", weight="of.weight")).alias("release"),
+                    F.expr(DEADLINE.format(k="block", weight="of.weight")).alias("deadline")))
 
 
 def mixed_order(docs: DataFrame, weights: DataFrame | None = None, block_bytes: int = BLOCK_BYTES,
-                period: int = PERIOD, seed: int = 42) -> DataFrame:
+                seed: int = 42) -> DataFrame:
     """(doc_id, source, size, block, slot, release, deadline, position) for every row of docs.
 
     The rows of each source are shuffled by a seeded hash and cut into blocks
     of block_bytes bytes (a text belongs to the block in which it begins).
     Blocks take turns as in Pfair scheduling, so that at any slot each source
     has had its weight's share of slots to within one block, as long as it has
-    blocks left; what remains keeps its order when a source ends. No row is
-    left out or repeated. position numbers the rows of the whole mix from 0.
+    blocks left; when a source ends, the others keep their shares and slots may
+    stay empty. No row is left out or repeated. position numbers the rows of the whole mix from 0.
 
     weights has the columns source and weight, with every source in docs and
     positive weights; the default is tempered_weights. Null sources count as
@@ -70,15 +93,11 @@ def mixed_order(docs: DataFrame, weights: DataFrame | None = None, block_bytes:
     rows = stored(docs.select("doc_id", F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"),
                               (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
                               F.xxhash64("doc_id", F.lit(seed)).alias("_key")))
-    schedule = turns(tempered_weights(docs) if weights is None else weights, period)
+    blocks = rows.groupBy("source").agg(F.expr(f"(sum(size) - 1) div {block_bytes} + 1").alias("blocks"))
+    weights = tempered_weights(docs) if weights is None else weights
+    schedule = stored(turns(weights.join(blocks, "source", "left").fillna(0, ["blocks"])))
     offset = running_total(rows, "_offset", ["source"], hash_range("_key"), ["_key", "size"], F.col("size"))
-    blocks = offset.withColumn("block", F.expr(f"_offset div {block_bytes}"))
-    quotas = schedule.select("source", "quota", "period").distinct()
-    placed = (blocks.join(F.broadcast(quotas), "source").withColumn("turn", F.expr("block % quota"))
-              .join(F.broadcast(schedule.select("source", "turn", F.col("slot").alias("_slot"))), ["source", "turn"])
-              .withColumn("slot", F.expr("block div quota * period + _slot"))
-              .withColumn("release", F.expr("block * period div quota"))
-              .withColumn("deadline", F.expr("((block + 1) * period + quota - 1) div quota")))
+    placed = offset.withColumn("block", F.expr(f"_offset div {block_bytes}")).join(schedule, ["source", "block"])
     placed = stored(placed.select("doc_id", "source", "size", "block", "slot", "release", "deadline", "_offset"))
     last = placed.agg(F.max("slot")).first()[0] or 0
     ordered = running_total(placed, "position", [], F.expr(f"slot div {last // RANGES + 1}"), ["slot", "_offset"], F.lit(1))

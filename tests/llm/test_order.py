@@ -29,24 +29,29 @@ def test_shards_are_even_and_match_the_mixture(spark):
 
 
 def test_every_prefix_of_the_schedule_has_the_weights(spark):
-    weights = {"a": 5.0, "b": 3.0, "c": 1.0, "d": 0.5, "e": 11.1}
-    slots = mixing.turns(spark.createDataFrame(list(weights.items()), "source string, weight double"), period=200).collect()
-    period = slots[0].period
-    order = [r.source for r in sorted(slots, key=lambda r: r.slot)]
-    assert len(order) == period
-    quota, seen = {r.source: r.quota for r in slots}, Counter()
-    for slot, source in enumerate(order, 1):
-        seen[source] += 1
-        for s, q in quota.items():
-            assert abs(seen[s] - slot * q / period) < 1
+    few = {"a": 5.0, "b": 3.0, "c": 1.0, "d": 0.5, "e": 11.1}
+    many = {"hot": 16.9} | {f"s{i}": 1.0 for i in range(300)}
+    for weights, length in ((few, 20_000), (many, 3000)):
+        total = sum(weights.values())
+        sources = [(s, w, int(length * w / total) + 2) for s, w in weights.items()]
+        slots = mixing.turns(spark.createDataFrame(sources, "source string, weight double, blocks long")).collect()
+        assert Counter(r.source for r in slots) == {s: n for s, _, n in sources}
+        order = sorted(slots, key=lambda r: r.slot)[:length]
+        assert [r.slot for r in order] == list(range(length))
+        seen = Counter()
+        for slot, r in enumerate(order, 1):
+            assert r.block == seen[r.source] and r.release <= r.slot < r.deadline
+            seen[r.source] += 1
+            for s in weights if slot % 10 == 0 else [r.source]:
+                assert abs(seen[s] - slot * weights[s] / total) < 1 + 1e-6
 
 
 def test_the_mix_keeps_all_rows_and_deadlines(spark):
     docs = made_docs(spark)
-    rows = sorted(mixing.mixed_order(docs, block_bytes=200, period=50).collect(), key=lambda r: r.position)
+    rows = sorted(mixing.mixed_order(docs, block_bytes=200).collect(), key=lambda r: r.position)
     assert [r.position for r in rows] == list(range(3000)) and {r.doc_id for r in rows} == set(range(3000))
     assert all(r.release <= r.slot < r.deadline for r in rows)
     assert [r.slot for r in rows] == sorted(r.slot for r in rows)
-    got = mixing.mixed(docs, block_bytes=200, period=50)
+    got = mixing.mixed(docs, block_bytes=200)
     assert got.columns == docs.columns and [r.doc_id for r in got.collect()] == [r.doc_id for r in rows]
     assert mixing.mixed(docs.limit(0)).count() == 0
