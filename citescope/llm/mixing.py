@@ -104,10 +104,15 @@ def mixed_order(docs: DataFrame, weights: DataFrame | None = None, block_bytes:
     return ordered.drop("_offset")
 
 
+def positions(docs: DataFrame, **options) -> DataFrame:
+    """(doc_id, position): where the mix has each doc_id first; options as for mixed_order."""
+    return mixed_order(docs, **options).groupBy("doc_id").agg(F.min("position").alias("position"))
+
+
 def mixed(docs: DataFrame, **options) -> DataFrame:
     """The rows of docs in the order of the mix; options as for mixed_order.
 
     Rows without a doc_id come first. doc_id must name a row; rows that share one stay together.
     """
-    order = mixed_order(docs, **options).groupBy("doc_id").agg(F.min("position").alias("_position"))
+    order = positions(docs, **options).withColumnRenamed("position", "_position")
     return docs.join(order, "doc_id", "left").orderBy("_position").select(*docs.columns)

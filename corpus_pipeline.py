@@ -39,8 +39,9 @@ def in_mixed_order(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Adds each document's token ids."""
-    return bpe.encode(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    """Adds each document's token ids and its position in the mix of sources, as files do not keep the order of rows."""
+    encoded = bpe.encode(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return encoded.join(mixing.positions(docs), "doc_id", "left").select(*encoded.columns, "position")
 
 
 STAGES = [
@@ -53,7 +54,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages, from the table documents in sf_dir to token ids."""
+    """All stages, from the table documents in sf_dir to token ids; sorted by position, they have the order of the mix."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))

@@ -4,6 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from citescope.llm import mixing, sharding
 
 
@@ -55,3 +56,13 @@ def test_the_mix_keeps_all_rows_and_deadlines(spark):
     got = mixing.mixed(docs, block_bytes=200)
     assert got.columns == docs.columns and [r.doc_id for r in got.collect()] == [r.doc_id for r in rows]
     assert mixing.mixed(docs.limit(0)).count() == 0
+
+
+def test_tokens_keep_the_order_of_the_mix_over_several_files(spark, scratch):
+    docs = made_docs(spark, 300)
+    mix = [r.doc_id for r in mixing.mixed(docs).collect()]
+    docs.repartition(5).write.parquet(f"{scratch}/docs")
+    corpus_pipeline.tokenized(spark, spark.read.parquet(f"{scratch}/docs"), scratch).repartition(7).write.parquet(f"{scratch}/tokens")
+    rows = spark.read.parquet(f"{scratch}/tokens").collect()
+    assert sorted(r.position for r in rows) == list(range(300))
+    assert [r.doc_id for r in sorted(rows, key=lambda r: r.position)] == mix
