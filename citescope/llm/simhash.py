@@ -43,13 +43,13 @@ def simhash(text: str | None, shingle_words: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """(doc_id, fingerprint): one row per document; fingerprint is the 64 bits as a bigint."""
+    """(doc_id, text_hash, fingerprint): one row per document; fingerprint is the 64 bits as a bigint."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = np.fromiter((simhash(t.as_py(), shingle_words) for t in batch["text"]), np.uint64, len(batch))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": prints.view(np.int64)})
-    ids = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return ids.mapInArrow(run, "doc_id long, fingerprint long")
+            yield pa.record_batch({"doc_id": batch["doc_id"], "text_hash": batch["text_hash"], "fingerprint": prints.view(np.int64)})
+    ids = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.xxhash64(F.col("text").cast("string")).alias("text_hash"))
+    return ids.mapInArrow(run, "doc_id long, text_hash long, fingerprint long")
 
 
 def position_sets(distance: int) -> list[tuple[int, ...]]:
@@ -111,6 +111,24 @@ def near_links(prints: DataFrame, distance: int = 3) -> DataFrame:
     return groups.repartition(*key).sortWithinPartitions(*key).mapInArrow(run, "a long, b long")
 
 
+def grouped(docs: DataFrame, shingle_words: int = 3, distance: int = 3) -> DataFrame:
+    """(doc_id, text_hash, fingerprint, first) for every row of docs.
+
+    first has the smallest doc_id that can be reached over links of at most
+    `distance` differing bits, and the text_hash of one row with that doc_id
+    there. It is null if no row of the group has a doc_id.
+    """
+    found = stored(fingerprints(docs, shingle_words))
+    prints = found.groupBy("fingerprint").agg(
+        F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_hash"))).alias("own_first"))
+    roots = connected_components(near_links(prints, distance))
+    rooted = prints.join(roots, prints.fingerprint == roots.node, "left").select(
+        "fingerprint", "own_first", F.coalesce("root", "fingerprint").alias("root"))
+    smallest = rooted.groupBy("root").agg(F.min("own_first").alias("first"))
+    components = rooted.join(smallest, "root").select("fingerprint", "first")
+    return found.join(components, "fingerprint").select("doc_id", "text_hash", "fingerprint", "first")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 3) -> DataFrame:
     """(doc_id, fingerprint, component_id) for every row of docs.
 
@@ -120,20 +138,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 3)
     is returned as often as it stands in docs; a null doc_id counts only if
     its component has no other.
     """
-    found = stored(fingerprints(docs, shingle_words))
-    prints = found.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    roots = connected_components(near_links(prints, distance))
-    rooted = prints.join(roots, prints.fingerprint == roots.node, "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    components = rooted.join(smallest, "root").select("fingerprint", "component_id")
-    return found.join(components, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return grouped(docs, shingle_words, distance).select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 3) -> DataFrame:
     """The document with the smallest doc_id of each group of near duplicates, all columns kept.
 
-    Rows without a doc_id stay; rows that are equal in every column count as one document.
+    Rows without a doc_id stay; rows that are equal in every column count as
+    one document. Different texts that share a doc_id are judged each on its own.
     """
-    others = near_duplicates(docs, shingle_words, distance).where("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns).distinct()
+    others = (grouped(docs, shingle_words, distance).where("doc_id != first.doc_id or text_hash != first.text_hash")
+              .select("doc_id", F.col("text_hash").alias("_text_hash")))
+    hashed = docs.withColumn("_text_hash", F.xxhash64(F.col("text").cast("string")))
+    return hashed.join(others, ["doc_id", "_text_hash"], "left_anti").select(*docs.columns).distinct()

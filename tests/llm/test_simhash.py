@@ -77,3 +77,9 @@ def test_dropping_keeps_one_document_of_each_group(spark):
     assert kept.columns == docs.columns
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[0], rows[3], rows[4]], key=str)
     assert simhash.drop_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_different_texts_with_one_id_are_judged_apart(spark):
+    rows = [(1, "a b c d", "x"), (2, "a b c d", "x"), (2, "quite another text", "x"), (1, "A b c d", "x")]
+    kept = [tuple(r) for r in simhash.drop_near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()]
+    assert len(kept) == 2 and rows[2] in kept and (rows[0] in kept or rows[3] in kept)
