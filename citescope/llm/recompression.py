@@ -191,7 +191,8 @@ def _window_keys(window: int):
             for part in parts(batch, GROUP_BYTES):
                 ids, copy = part["doc_id"].to_numpy(), part["copy"].to_numpy(zero_copy_only=False)
                 copies = np.flatnonzero(copy)
-                yield _keys(np.zeros(len(copies), np.int64), np.arange(len(copies), dtype=np.int32), copies, ids,
+                # a copy's mark has a key of its own, so that marks spread over the tasks, and a check that no window has
+                yield _keys(mixed(ids[copies].view(np.uint64)).view(np.int64), np.full(len(copies), -1, np.int32), copies, ids,
                             np.ones(len(copies), bool))
                 words, sizes = _words(part, names, skip=copy)
                 doc = np.repeat(np.arange(len(sizes)), sizes)

@@ -2,6 +2,8 @@
 
 import random
 
+import pyarrow as pa
+
 from citescope.llm import recompression
 
 
@@ -56,3 +58,11 @@ def test_odd_rows(spark):
     assert sorted(((r.doc_id, r.text, r.n_removed) for r in got), key=str) == sorted(
         [(1, None, 0), (2, "", 0), (None, long, 0), (3, long, 0), (3, long, 0), (4, "", 80), (5, "\xa0 ", 80)], key=str)
     assert recompression.cut_repeats(docs.limit(0)).count() == 0
+
+
+def test_marks_of_copies_spread_over_the_tasks():
+    n = 100
+    batch = pa.record_batch({"doc_id": pa.array(range(n), pa.int64()), "text": pa.nulls(n, pa.string()),
+                             "shared": pa.nulls(n, pa.list_(pa.int64())), "copy": pa.array([True] * n)})
+    marks = pa.Table.from_batches(recompression._window_keys(50)(iter([batch])))
+    assert marks["doc_id"].to_pylist() != [] and len(set(marks["key"].to_pylist())) == n
