@@ -7,8 +7,8 @@ their edges may the symbols depend on what lies around. Each symbol carries
 the range of words that it depends on. A window of words can only repeat in
 another document if that document has every symbol that depends on words of
 the window alone. So a few symbols for each document, shared over the cluster,
-show where repeats can be at all, and only the windows there are looked up. A
-document's highest symbol names its whole text and reveals exact copies.
+show where repeats can be at all, and only the windows there are looked up, by
+a rolling hash of their words. The same hash of a whole text reveals exact copies.
 """
 
 from __future__ import annotations
