@@ -9,9 +9,10 @@ text and of its reversal tell how far each one's period lasts in both directions
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
-from itertools import count
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -46,7 +47,7 @@ def runs(word: np.ndarray, repeats: int = 2, least: int = 2) -> np.ndarray:
     n = len(word)
     tree, back = SuffixTree(word.tolist()), SuffixTree(word[::-1].tolist())
     found = []
-    for order in (tree.order, tree.opposite):
+    for order in (tree.order, tree.opposite()):
         start, after = np.arange(n), _next_smaller(order)[:n]
         start, after = start[after < n], after[after < n]
         right = tree.agreement(start, after)
@@ -120,10 +121,9 @@ def periodic_runs(docs: DataFrame, repeats: int = 4, least: int = 6) -> DataFram
 
 def _judged(part: pa.RecordBatch, repeats: int, least: int) -> pa.RecordBatch:
     texts = [(t.as_py() or "").encode().split() for t in part["text"]]
-    numbers: dict[bytes, int] = {}
-    new = count(1)
-    words = np.array([numbers.get(w) or numbers.setdefault(w, next(new)) for t in texts for w in t], np.int64)
     ends = np.cumsum([len(t) for t in texts])
+    numbers = defaultdict(count(1).__next__)
+    words = np.fromiter(map(numbers.__getitem__, chain.from_iterable(texts)), np.int64, ends[-1])
     found = text_runs(words, np.repeat(np.arange(len(texts)), np.diff(ends, prepend=0)), repeats, least)
     cuts = np.searchsorted(found[:, 0], ends).tolist()
     lists, strongest, collapsed, first = [], [], [], 0

@@ -27,9 +27,8 @@ def range_minima(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.
 class SuffixTree:
     """The suffix tree of `word`, a sequence of positive numbers.
 
-    order has the suffixes' starts in lexicographic order; opposite has them
-    in the order that follows from reversed symbols. In both, a suffix comes
-    before those that it begins.
+    order has the suffixes' starts in lexicographic order. There and in the
+    opposite order, a suffix comes before those that it begins.
     """
 
     def __init__(self, word: list[int]):
@@ -38,7 +37,12 @@ class SuffixTree:
         first = np.array(symbols, np.int64)[np.array(start, np.int64)]
         parents = np.array(parent, np.int64)
         self.depths, self.place, self.order = _tour(_children(first, parents), depth, leaf)
-        self.opposite = _leaves(_children(np.where(first > 0, -first, -np.iinfo(np.int64).max), parents), leaf)
+        self._tree = first, parents, leaf
+
+    def opposite(self) -> np.ndarray:
+        """The suffixes' starts in the order that follows from reversed symbols."""
+        first, parents, leaf = self._tree
+        return _leaves(_children(np.where(first > 0, -first, -np.iinfo(np.int64).max), parents), leaf)
 
     def agreement(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """How many symbols the suffixes from a and from b have in common before they differ; a and b differ."""
@@ -101,44 +105,42 @@ def _grown(symbols: list[int]) -> tuple[list[int], list[int], list[int], list[in
     return start, depth, parent, leaf
 
 
-def _children(first: np.ndarray, parents: np.ndarray) -> list[list[int]]:
-    """The nodes below each node, in the order of their edges' first symbols."""
-    below = 1 + np.lexsort((first[1:], parents[1:]))  # all but the root
-    cuts = np.searchsorted(parents[below], np.arange(len(parents) + 1)).tolist()
-    nodes = below.tolist()
-    return [nodes[a:b] for a, b in zip(cuts, cuts[1:])]
+def _children(first: np.ndarray, parents: np.ndarray) -> tuple[list[int], list[int]]:
+    """All nodes but the root, by parent and then by their edges' first symbols; and where each parent's begin."""
+    below = 1 + np.lexsort((first[1:], parents[1:]))
+    return below.tolist(), np.searchsorted(parents[below], np.arange(len(parents) + 1)).tolist()
 
 
-def _tour(children: list[list[int]], depth: list[int], leaf: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _tour(children: tuple[list[int], list[int]], depth: list[int], leaf: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """An Euler tour that notes each leaf, and between two leaves the node where their ways part.
 
     Returns the depths along the tour, each suffix's place in it, and the suffixes in order."""
-    depths, order, stack = [], [], [0]
+    nodes, cuts = children
+    tour, stack = [], [0]
     while stack:
         node = stack.pop()
-        if node < 0:
-            depths.append(depth[~node])
-        elif leaf[node] >= 0:
-            order.append(leaf[node])
-            depths.append(depth[node])
+        if node < 0 or leaf[node] >= 0:
+            tour.append(node)
         else:
-            for below in children[node][:0:-1]:
-                stack.append(below)
-                stack.append(~node)
-            stack.append(children[node][0])
-    suffixes = np.array(order, np.int64)
-    place = np.empty(len(order), np.int64)
-    place[suffixes] = 2 * np.arange(len(order))
-    return np.array(depths, np.int64), place, suffixes
-
-
-def _leaves(children: list[list[int]], leaf: list[int]) -> np.ndarray:
+            own = nodes[cuts[node]:cuts[node + 1]]
+            both = [~node] * (2 * len(own) - 1)
+            both[::2] = own[::-1]
+            stack += both
+    passed = np.array(tour, np.int64)
+    suffixes = np.array(leaf, np.int64)[passed[::2]]
+    place = np.empty(len(suffixes), np.int64)
+    place[suffixes] = 2 * np.arange(len(suffixes))
+    return np.array(depth, np.int64)[np.where(passed < 0, ~passed, passed)], place, suffixes
+
+
+def _leaves(children: tuple[list[int], list[int]], leaf: list[int]) -> np.ndarray:
     """The suffixes in order."""
+    nodes, cuts = children
     order, stack = [], [0]
     while stack:
         node = stack.pop()
         if leaf[node] >= 0:
             order.append(leaf[node])
         else:
-            stack += children[node][::-1]
+            stack += nodes[cuts[node]:cuts[node + 1]][::-1]
     return np.array(order, np.int64)
