@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citescope.llm import bpe, chat, fingerprints, mixing, quality, recompression, sharding, simhash, toxicity
+from citescope.llm import bpe, chat, fingerprints, language, mixing, quality, recompression, sharding, simhash, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -71,3 +71,11 @@ def spot_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def judged_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts of every document and whether it is kept for its quality."""
     return quality.judged(_table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from two thirds of them; held_out marks the others."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    found = language.identified(docs, language.train(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
