@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from citescope.llm import language
 
@@ -44,7 +45,7 @@ def test_pieces_do_not_change_the_result(spark, monkeypatch):
     model = language.train(docs)
     whole = sorted(map(tuple, language.identified(docs, model).collect()))
     monkeypatch.setattr(language, "PIECE", 7)
-    batch = docs.select("text").toArrow().to_batches()[0]
+    batch = pa.record_batch({"text": texts})
     found, rows = map(np.concatenate, zip(*language.pieces(batch), strict=True))
     for i, text in enumerate(texts):
         assert found[rows == i].tolist() == language.grams(f" {(text or '').lower()} ").tolist()
