@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citescope import schemas
-from citescope.operators import (clustering, enrich, harvest, institutions, leads, links, quality, requests, variants,
-                                 views)
+from citescope.operators import (areas, clustering, coupling, enrich, harvest, institutions, journals, leads, links,
+                                 people, quality, requests, variants, views)
 from citescope.plans.study import Study
 from citescope.sources import jsonio, store
 from citescope.sources.landed import (malformed_bodies, read_landed, response_status,
@@ -418,3 +418,28 @@ def institution_leads(spark: SparkSession, root: str) -> DataFrame:
     """Institutions by how likely they are to publish in the base journal next year."""
     s = study(spark, root)
     return leads.institution_leads(s.final, s.base_issn, s.params.until_year)
+
+
+# Identities and themes -------------------------------------------------------------------
+
+def research_areas(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Works of the final table grouped into k research areas by their titles."""
+    s = study(spark, root)
+    titles = harvest.records_by_doi(s.records).select("doi", F.col("record.title").alias("title"))
+    return areas.research_areas(s.final.select("doi").distinct().join(titles, "doi", "left"), k, s.params.seed)
+
+
+def journal_identities(spark: SparkSession, root: str) -> DataFrame:
+    """Every ISSN with the journal it belongs to, and how that journal competes under all its ISSNs."""
+    s = study(spark, root)
+    return journals.journal_identities(s.journals, s.landed("journal_lookups"), s.ranking, s.base_issn)
+
+
+def author_identities(spark: SparkSession, root: str) -> DataFrame:
+    """The person behind every authorship of the final table."""
+    return people.author_identities(study(spark, root).final)
+
+
+def coupled_articles(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of base articles with similar reference lists."""
+    return coupling.coupled_articles(study(spark, root).links)

@@ -242,7 +242,8 @@ class Study:
         return jsonio.read_jsonl(self.spark, self.out("base_articles"), schemas.SOURCED_ARTICLES)
 
     def read_competitor_articles(self) -> DataFrame:
-        return jsonio.read_jsonl(self.spark, self.out("competitor_articles"), schemas.SOURCED_ARTICLES)
+        df = jsonio.read_jsonl(self.spark, self.out("competitor_articles"), schemas.SOURCED_ARTICLES)
+        return df.select(*schemas.SOURCED_ARTICLES.fieldNames())  # a partition column is read last
 
     def write_manifest(self) -> None:
         jsonio.write_jsonl(self.manifest, self.out("manifest"))

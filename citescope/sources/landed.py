@@ -34,21 +34,28 @@ def read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def parse_body(body: Column, schema: StructType) -> Column:
     """Parse a JSON body; the result carries `_corrupt_record`, non-null when
-    the body is not a JSON object of the declared shape."""
+    some of the body is not of the declared shape. Fields that are keep their values."""
     with_corrupt = StructType(list(schema.fields) + [StructField(CORRUPT, StringType())])
     return F.from_json(body, with_corrupt,
                        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
 
 
+def is_json(body: Column, record: Column) -> Column:
+    """Whether a body is JSON, of whatever shape; record is what parse_body made of it.
+
+    Only bodies that differ from the declared shape are parsed once more."""
+    return F.coalesce(record.isNotNull() & record[CORRUPT].isNull(), F.lit(False)) | F.try_parse_json(body).isNotNull()
+
+
 def parsed_responses(landed: DataFrame, schema: StructType) -> DataFrame:
     """Status-200 rows whose body parses, with the parsed body as `record`.
 
+    A field of another type than declared is null; the others are used.
     Malformed bodies are dropped here and counted by `malformed_bodies`.
     """
     parsed = (landed.where((F.col("status") == 200) & F.col("body").isNotNull())
               .withColumn("record", parse_body(F.col("body"), schema)))
-    ok = F.col("record").isNotNull() & F.col(f"record.{CORRUPT}").isNull()
-    return parsed.where(ok).withColumn("record", F.col("record").dropFields(CORRUPT)).drop("body")
+    return parsed.where(is_json(F.col("body"), F.col("record"))).withColumn("record", F.col("record").dropFields(CORRUPT)).drop("body")
 
 
 def malformed_bodies(landed: DataFrame, schema: StructType,
@@ -58,7 +65,7 @@ def malformed_bodies(landed: DataFrame, schema: StructType,
     Bodies are judged before copies of a response are dropped, so that only
     the verdicts are shuffled."""
     rec = parse_body(F.col("body"), schema)
-    bad = F.col("body").isNull() | rec.isNull() | rec[CORRUPT].isNotNull()
+    bad = F.col("body").isNull() | ~is_json(F.col("body"), rec)
     return (landed.where(F.col("status") == 200).select(*keys, "response_id", bad.alias("bad")).distinct()
             .groupBy(*keys).agg(F.count_if("bad").alias("malformed")))
 

@@ -1,6 +1,7 @@
 """Failure ledgers: the keys a harvest could not collect.
 
-The base ledger is text, one DOI per line, repeats kept. Competitor DOI
+The base ledger is text, one DOI per line, repeats kept; %0A and %0D stand for
+line breaks within a key, %25 for % and a line %00 for a null key. Competitor DOI
 ledgers are JSON string arrays, one folder per competitor; a competitor's
 DOIs are split over several arrays of bounded length. ISSN ledgers are text.
 An absent ledger reads back as empty.
@@ -8,23 +9,28 @@ An absent ledger reads back as empty.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citescope.sources.jsonio import path_exists
 
 ARRAY_LEN = 10000
+ESCAPES = [("%", "%25"), ("\n", "%0A"), ("\r", "%0D")]
+NULL_KEY = "%00"
 
 
 def write_text_ledger(keys: DataFrame, path: str) -> None:
-    keys.select(F.col(keys.columns[0]).cast("string").alias("value")) \
-        .write.mode("overwrite").text(path)
+    line = reduce(lambda text, e: F.replace(text, F.lit(e[0]), F.lit(e[1])), ESCAPES, F.col(keys.columns[0]).cast("string"))
+    keys.select(F.coalesce(line, F.lit(NULL_KEY)).alias("value")).write.mode("overwrite").text(path)
 
 
 def read_text_ledger(spark: SparkSession, path: str) -> DataFrame:
     if not path_exists(spark, path):
         return spark.createDataFrame([], "key string")
-    return spark.read.text(path).select(F.col("value").alias("key"))
+    key = reduce(lambda text, e: F.replace(text, F.lit(e[1]), F.lit(e[0])), reversed(ESCAPES), F.col("value"))
+    return spark.read.text(path).select(F.when(F.col("value") != NULL_KEY, key).alias("key"))
 
 
 def write_array_ledger(keys: DataFrame, path: str, source_col: str = "source_issn",

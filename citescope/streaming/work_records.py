@@ -24,8 +24,7 @@ from pyspark.sql.types import (ArrayType, IntegerType, LongType, StringType, Str
                                StructType, TimestampType)
 
 from citescope.schemas import LANDED, WORK_RECORD_BODY
-from citescope.sources.landed import parse_body, table_path
-from citescope.schemas import CORRUPT
+from citescope.sources.landed import is_json, parse_body, table_path
 from citescope.streaming.keyed_table import KeyedTable
 from citescope.streaming.source import read_landed_stream, stream_home
 
@@ -51,15 +50,14 @@ STATE = StructType([
 RESULT_COLS = ["request_key", "status", "attempts", "authorships", "fetched_at"]
 
 # Only the authorship list is needed from the body; parsing a narrow schema
-# keeps the parse cheap while still rejecting bodies that are not JSON objects.
+# keeps the parse cheap while still rejecting bodies that are not JSON.
 _AUTHORSHIPS = StructType([WORK_RECORD_BODY["authorships"]])
 
 
 def record_state(rows: DataFrame) -> DataFrame:
     """Reduce landed work-record rows to one state row per request_key."""
     rec = parse_body(F.col("body"), _AUTHORSHIPS)
-    ok = ((F.col("status") == 200) & F.col("body").isNotNull() & rec.isNotNull()
-          & rec[CORRUPT].isNull())
+    ok = (F.col("status") == 200) & F.col("body").isNotNull() & is_json(F.col("body"), rec)
     auth = rec["authorships"]
     usable = F.when(ok, F.struct(
         "attempt", "fetched_at", "response_id",

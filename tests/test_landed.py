@@ -35,3 +35,13 @@ def test_only_new_files_are_parsed(spark, scratch, monkeypatch):
     assert parsed == [1, 1, 1]
     land(40, ["d"], "overwrite")  # earlier files are gone: nothing stored before counts
     assert titles() == [("d", "d 40")] and parsed == [1, 1, 1, 1]
+
+
+def test_json_of_another_shape_is_used(spark):
+    """Made-up bodies: a field of an unexpected type is null, and the response counts all the same."""
+    bodies = ['{"doi": "a", "host_venue": "text", "authorships": [{"author_position": "first"}]}', '{"doi": "b"}', "[1]", '{"doi": "c"', "", None]
+    table = spark.createDataFrame([(i, f"k{i}", b, 1, 200, dt.datetime(2026, 2, 2)) for i, b in enumerate(bodies)], schemas.LANDED["work_records"])
+    found = landed.usable_responses(table, schemas.WORK_RECORD_BODY)
+    assert rows(found.select("request_key", "record.doi", "record.host_venue", "record.authorships.author_position")) == [
+        ("k0", "a", None, ["first"]), ("k1", "b", None, None), ("k2", None, None, None)]
+    assert rows(landed.malformed_bodies(table, schemas.WORK_RECORD_BODY)) == [(f"k{i}", int(i > 2)) for i in range(6)]

@@ -15,7 +15,7 @@ from citescope.operators import enrich
 from citescope.plans import catalog, refresh
 from citescope.plans.study import Study
 from citescope.sources import jsonio, ledgers
-from tests.conftest import ODD, TINY
+from tests.conftest import LANDED, ODD, TINY
 
 JOBS = [
     "harvest_base_articles", "harvest_base_authors", "harvest_links", "resolve_link_journals",
@@ -95,7 +95,9 @@ def test_plans_have_no_python_udf_or_cartesian_product(spark, stage):
 def test_stored_results_follow_the_landed_tables(spark, scratch):
     """A competitor whose pages are gone has no rows left, and another run folder is used."""
     folder = f"{scratch}/landed"
-    shutil.copytree(TINY, folder)
+    os.mkdir(folder)
+    for name in LANDED:  # the tables may be read-only, and so would a copy of their folder be
+        shutil.copy(f"{TINY}/{name}.parquet", folder)
     before = catalog.harvest_competitor_articles(spark, folder).groupBy("source_issn").count().collect()
     gone, first = before[0]["source_issn"], Study(spark, folder)
     other = dataclasses.replace(first.params, extra_excluded_issns=(gone,))
@@ -112,6 +114,9 @@ def test_stored_tables_read_back_as_written(spark, scratch):
     keys = spark.createDataFrame([("01234567", "10.1/a"), ("11234567", "10.1/b")], "source_issn string, doi string")
     ledgers.write_array_ledger(keys, f"{scratch}/ledger")
     assert sorted(map(tuple, ledgers.read_array_ledger(spark, f"{scratch}/ledger").collect())) == [("01234567", "10.1/a"), ("11234567", "10.1/b")]
+    lines = [("10.1/a",), ("10.1/a",), (None,), ("",), ("two\nlines\r",), ("%0A",), ("%00",), ("100%",)]
+    ledgers.write_text_ledger(spark.createDataFrame(lines, "doi string"), f"{scratch}/lines")
+    assert sorted(map(tuple, ledgers.read_text_ledger(spark, f"{scratch}/lines").collect()), key=repr) == sorted(lines, key=repr)
     spark.createDataFrame([('[{"name": "x", "n": 3.0}, {"name": "y", "n": 4}]',)], "value string").write.text(f"{scratch}/array")
     schema = StructType([StructField("name", StringType()), StructField("n", LongType())])
     assert sorted(map(tuple, jsonio.read_json_array(spark, f"{scratch}/array", schema).collect())) == [("x", 3), ("y", 4)]
