@@ -150,4 +150,5 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int
     others = (grouped(docs, shingle_words, distance).where("doc_id != first.doc_id or text_hash != first.text_hash")
               .select("doc_id", F.col("text_hash").alias("_text_hash")))
     hashed = docs.withColumn("_text_hash", F.xxhash64(F.col("text").cast("string")))
-    return hashed.join(others, ["doc_id", "_text_hash"], "left_anti").select(*docs.columns).distinct()
+    # distinct while the join's keys are there, so that texts are not shuffled once more
+    return hashed.join(others, ["doc_id", "_text_hash"], "left_anti").distinct().select(*(f"`{c}`" for c in docs.columns))
