@@ -73,8 +73,8 @@ def _packed(ids: list[int]) -> bytes:
     return np.array(ids, "<u4").tobytes()
 
 
-def frequent_words(docs: DataFrame, limit: int = LEXICON_WORDS) -> list[str]:
-    """The words that stand most often in all texts: all that stand more than
+def frequent_words(docs: DataFrame, limit: int = LEXICON_WORDS) -> DataFrame:
+    """(word): those that stand most often in all texts: all that stand more than
     n times, for the smallest n from 1 on that leaves at most `limit`."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[str] = Counter()
@@ -88,18 +88,34 @@ def frequent_words(docs: DataFrame, limit: int = LEXICON_WORDS) -> list[str]:
     counted = docs.select(F.col("text").cast("string")).mapInArrow(run, "word string, n long")
     often = stored(counted.groupBy("word").agg(F.sum("n").alias("n")).where(f"n > 1 and octet_length(word) <= {LEXICON_BYTES}"))
     least, total = 1, 0
-    for n, words in often.groupBy("n").count().orderBy(F.desc("n")).collect():
+    for n, words in often.groupBy("n").count().orderBy(F.desc("n")).limit(limit + 1).collect():
         total += words
         if total > limit:
             least = n
             break
-    return [r.word for r in often.where(F.col("n") > least).select("word").collect()]
+    return often.where(F.col("n") > least).select("word")
 
 
 def _counted(counts: Counter[str]) -> pa.RecordBatch:
     return pa.record_batch({"word": pa.array(list(counts), pa.string()), "n": pa.array(list(counts.values()), pa.int64())})
 
 
+def compiled(words: DataFrame, spec: str) -> tuple[Lexicon, np.ndarray, bytes]:
+    """The lexicon of the given words, how many bytes each word's ids take, and all these ids; made in one task, as words are at most LEXICON_WORDS."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = Codec(spec)
+        found = sorted((w for b in batches for w in b["word"].to_pylist() if not any(t in w for t in codec.special)), key=str.encode)
+        lexicon, ids = Lexicon.compiled(w.encode() for w in found), codec.merged(found)
+        yield pa.record_batch({"arcs": [lexicon.arcs.tobytes()], "final": [lexicon.final.astype(bool).tobytes()], "longest": [lexicon.longest],
+                               "sizes": [np.array([len(i) for i in ids], np.int32).tobytes()], "ids": [b"".join(ids)]})
+    made = words.repartition(1).mapInArrow(run, "arcs binary, final binary, longest long, sizes binary, ids binary").toArrow().to_pylist()
+    if not made:
+        return Lexicon.compiled([]), np.empty(0, np.int32), b""
+    row = made[0]
+    lexicon = Lexicon(np.frombuffer(row["arcs"], Lexicon.ARC), np.frombuffer(row["final"], bool), row["longest"])
+    return lexicon, np.frombuffer(row["sizes"], np.int32), row["ids"]
+
+
 def encode(docs: DataFrame, tokenizer_file: str, decode: bool = False) -> DataFrame:
     """The columns of docs, with n_tokens (long) and ids (binary: unsigned
     32-bit integers, little-endian); with `decode` also decoded, the text
@@ -111,18 +127,16 @@ def encode(docs: DataFrame, tokenizer_file: str, decode: bool = False) -> DataFr
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         spec = file.read()
-    codec = Codec(spec)
-    words = sorted((w for w in frequent_words(docs) if not any(t in w for t in codec.special)), key=str.encode)
-    lexicon = Lexicon.compiled(w.encode() for w in words)
-    shared = docs.sparkSession.sparkContext.broadcast((spec, lexicon, codec.merged(words)))
+    shared = docs.sparkSession.sparkContext.broadcast((spec, *compiled(frequent_words(docs), spec)))
     new = {"n_tokens": "long", "ids": "binary"} | ({"decoded": "string"} if decode else {})
     kept = docs.select(*(F.col(f"`{c}`") for c in docs.columns if c not in new))
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema] + [f"{c} {t}" for c, t in new.items()])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        spec, lexicon, ids = shared.value
-        codec, lexicon = Codec(spec), lexicon.mapped()
+        spec, lexicon, sizes, packed_ids = shared.value
+        codec, lexicon, ends = Codec(spec), lexicon.mapped(), np.cumsum(sizes)
+        ids = [packed_ids[end - size:end] for end, size in zip(ends.tolist(), sizes.tolist(), strict=True)]
         known: dict[str, bytes] = {}
         for batch in batches:
             for part in parts(batch, GROUP_BYTES):

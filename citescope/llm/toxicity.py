@@ -119,16 +119,20 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Seve
     chosen = (exploded.groupBy("feature").agg(F.count("*").alias("n"), F.sum("toxic").alias("a"))
               .where(F.col("n") < count).where("a > 1").withColumn("excess", excess).where("excess > 0")
               .orderBy(F.desc("excess"), "feature").limit(FEATURES).select("feature", (2 * F.col("a") > F.col("n")).alias("telling")))
-    place = {r.feature: (i, r.telling) for i, r in enumerate(chosen.collect())}
+    names = chosen.toArrow()
+    known, is_telling = names["feature"].to_numpy(), names["telling"].to_numpy().astype(int)
     found = (exploded.join(F.broadcast(chosen), "feature", "left")
              .groupBy("doc_id", "toxic", "n").agg(F.collect_list(F.when(F.col("telling").isNotNull(), F.col("feature"))).alias("features"))
-             .collect())
-    telling = np.array([sum(place[f][1] for f in r.features) / r.n for r in found])
-    is_toxic = np.array([r.toxic for r in found]) == 1
-    grades = is_toxic * (1 + (telling > np.median(telling[is_toxic]))) if is_toxic.any() else np.zeros(len(found), int)
-    at = np.array([(i, place[f][0]) for i, r in enumerate(found) for f in r.features], np.int64).reshape(-1, 2)
-    weights, thresholds = fit_ordinal(at[:, 0], at[:, 1], grades.astype(int), len(place))
-    return Severity({f: float(weights[i]) for f, (i, _) in place.items()}, thresholds)
+             .toArrow().combine_chunks())
+    has, n = found["features"].combine_chunks(), found["n"].to_numpy()
+    row = np.repeat(np.arange(len(n)), has.value_lengths().to_numpy(zero_copy_only=False))
+    order = np.argsort(known)
+    column = order[np.searchsorted(known[order], has.flatten().to_numpy())] if len(known) else np.empty(0, np.int64)
+    telling = np.bincount(row, is_telling[column], len(n)) / n
+    is_toxic = found["toxic"].to_numpy() == 1
+    grades = is_toxic * (1 + (telling > np.median(telling[is_toxic])))
+    weights, thresholds = fit_ordinal(row, column, grades.astype(int), len(known))
+    return Severity(dict(zip(known.tolist(), weights.tolist(), strict=True)), thresholds)
 
 
 def severities(docs: DataFrame, model: Severity) -> DataFrame:
