@@ -8,18 +8,25 @@ return the columns of documents.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citescope.llm import bpe, mixing, recompression, simhash, toxicity
-from citescope.llm.storage import stored
+from citescope.llm.storage import in_stored_order, stored
+
+
+def _kept(docs: DataFrame, names: tuple[str, ...], stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What a stage makes of docs, in the columns of docs; those named like a column that the stage adds are put aside meanwhile."""
+    aside = {c: f"{c} of documents" for c in docs.columns if c in names}
+    return stage(docs.withColumnsRenamed(aside)).select(*(F.col(f"`{aside.get(c, c)}`").alias(c) for c in docs.columns))
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leaves out documents whose expected severity is too high, by a model trained on the labelled ones."""
     model = toxicity.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return toxicity.severities(docs, model).where(F.col("severity") < toxicity.REJECTED_FROM).select(*docs.columns)
+    return _kept(docs, ("severity",), lambda d: toxicity.severities(d, model).where(F.col("severity") < toxicity.REJECTED_FROM))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,8 +36,8 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts passages of 50 words and more that an earlier document has; n_chars follows the text."""
-    cut = recompression.cut_repeats(docs, window=50).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cut.select(*docs.columns)
+    length = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return _kept(docs, ("n_words", "n_removed"), lambda d: recompression.cut_repeats(d, window=50).withColumn("n_chars", length))
 
 
 def in_mixed_order(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,9 +46,8 @@ def in_mixed_order(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Adds each document's token ids and its position in the mix of sources, as files do not keep the order of rows."""
-    encoded = bpe.encode(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    return encoded.join(mixing.positions(docs), "doc_id", "left").select(*encoded.columns, "position")
+    """Adds each document's token ids and its position in the order in which docs was written, as readers need not keep it."""
+    return bpe.encode(in_stored_order(docs), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 STAGES = [
