@@ -59,10 +59,19 @@ def test_the_mix_keeps_all_rows_and_deadlines(spark):
 
 
 def test_tokens_keep_the_order_of_the_mix_over_several_files(spark, scratch):
-    docs = made_docs(spark, 300)
-    mix = [r.doc_id for r in mixing.mixed(docs).collect()]
-    docs.repartition(5).write.parquet(f"{scratch}/docs")
+    docs = made_docs(spark, 300).withColumn("position", F.lit("clash"))
+    mix = [r.doc_id for r in mixing.mixed(docs, block_bytes=200).collect()]
+    mixing.mixed(docs, block_bytes=200).write.option("maxRecordsPerFile", 17).parquet(f"{scratch}/docs")
     corpus_pipeline.tokenized(spark, spark.read.parquet(f"{scratch}/docs"), scratch).repartition(7).write.parquet(f"{scratch}/tokens")
     rows = spark.read.parquet(f"{scratch}/tokens").collect()
     assert sorted(r.position for r in rows) == list(range(300))
     assert [r.doc_id for r in sorted(rows, key=lambda r: r.position)] == mix
+
+
+def test_large_tables_have_larger_blocks(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCK_BYTES", 10)
+    monkeypatch.setattr(mixing, "TURNS_AT_MOST", 40)
+    docs = made_docs(spark)
+    rows = mixing.mixed_order(docs).collect()
+    assert len(rows) == 3000 and 40 <= len({r.slot for r in rows}) <= 40 + len({r.source for r in rows})
+    assert [r.doc_id for r in mixing.mixed(docs).collect()] == [r.doc_id for r in sorted(rows, key=lambda r: r.position)]
