@@ -53,8 +53,17 @@ def flag_journal_authors(df: DataFrame, base_issn: str, null_matches: bool = Tru
     The base author ids are aggregated to distinct values before a left
     join; the null id, often the hottest key, meets a single right row.
     """
-    base_ids = (df.where(F.col("issn") == base_issn).select("author_id").distinct()
-                .select(F.col("author_id").alias("_base_id"), F.lit(True).alias("_is_base")))
+    return flag_authors(df, base_author_ids(df, base_issn), null_matches)
+
+
+def base_author_ids(df: DataFrame, base_issn: str) -> DataFrame:
+    """(author_id): the distinct authors, null being one, of rows whose ISSN piece is the base ISSN."""
+    return df.where(F.col("issn") == base_issn).select("author_id").distinct()
+
+
+def flag_authors(df: DataFrame, ids: DataFrame, null_matches: bool = True) -> DataFrame:
+    """journal_author = 'yes' where author_id is among the distinct ones of `ids`, else 'no'."""
+    base_ids = ids.select(F.col("author_id").alias("_base_id"), F.lit(True).alias("_is_base"))
     cond = (df["author_id"].eqNullSafe(base_ids["_base_id"]) if null_matches
             else df["author_id"] == base_ids["_base_id"])
     return (df.join(base_ids, cond, "left")

@@ -11,19 +11,23 @@ study's run folder, a subfolder of the session's checkpoint directory.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from citescope import schemas
 from citescope.config import StudyParams, checkpoint_dir
 from citescope.operators import (clustering, enrich, harvest, institutions, links, quality,
                                  ranking, views)
 from citescope.sources import jsonio, ledgers
-from citescope.sources.landed import landed_signature, read_landed, stored_usable_responses
+from citescope.sources.interim import kept
+from citescope.sources.landed import landed_signature, read_landed, stored_usable_responses, usable_responses
 
 LANDED = ("work_pages", "work_records", "venue_lookups", "link_records", "journal_lookups")
 _BASE_CACHE: dict[tuple[str, ...], str] = {}
@@ -40,8 +44,10 @@ class Study:
     """The tables of one study: landed inputs, stages and outputs."""
 
     def __init__(self, spark: SparkSession, root: str, params: StudyParams | None = None,
-                 run_dir: str | None = None, persist: bool = True):
+                 run_dir: str | None = None, persist: bool = True, before: dt.datetime | None = None):
+        """before: only responses fetched earlier count, as if the others had not landed yet."""
         self.spark = spark
+        self.before = before
         self._persist = persist
         self._kept: list[DataFrame] = []
         self.root = root.rstrip("/")
@@ -55,6 +61,8 @@ class Study:
     def run_dir(self) -> str:
         if self._run_dir is None:
             self._run_dir = default_run_dir(self.spark, self.root, self.params)
+            if self.before is not None:
+                self._run_dir += f"-before-{self.before:%Y%m%dT%H%M%S%f}"
         return self._run_dir
 
     def keep(self, df: DataFrame) -> DataFrame:
@@ -87,28 +95,32 @@ class Study:
     # Landed inputs ---------------------------------------------------------
 
     def landed(self, name: str) -> DataFrame:
-        return read_landed(self.spark, self.root, name)
+        df = read_landed(self.spark, self.root, name)
+        return df if self.before is None else df.where(F.col("fetched_at") < F.lit(self.before))
+
+    def usable(self, name: str, schema: StructType, keys: Sequence[str] = ("request_key",)) -> DataFrame:
+        """The usable response of each key."""
+        if self.before is None:
+            return stored_usable_responses(self.spark, self.root, name, schema, keys)
+        return kept(usable_responses(self.landed(name), schema, keys))
 
     @cached_property
     def pages(self) -> DataFrame:
         """Usable response per (journal ISSN, page)."""
-        return stored_usable_responses(self.spark, self.root, "work_pages",
-                                       schemas.WORK_PAGE_BODY, ("request_key", "page"))
+        return self.usable("work_pages", schemas.WORK_PAGE_BODY, ("request_key", "page"))
 
     @cached_property
     def records(self) -> DataFrame:
         """Usable work record per DOI."""
-        return stored_usable_responses(self.spark, self.root, "work_records",
-                                       schemas.WORK_RECORD_BODY)
+        return self.usable("work_records", schemas.WORK_RECORD_BODY)
 
     @cached_property
     def venues(self) -> DataFrame:
-        return stored_usable_responses(self.spark, self.root, "venue_lookups", schemas.VENUE_BODY)
+        return self.usable("venue_lookups", schemas.VENUE_BODY)
 
     @cached_property
     def journals(self) -> DataFrame:
-        return stored_usable_responses(self.spark, self.root, "journal_lookups",
-                                       schemas.JOURNAL_BODY)
+        return self.usable("journal_lookups", schemas.JOURNAL_BODY)
 
     # Window ------------------------------------------------------------------
 

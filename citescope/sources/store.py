@@ -18,7 +18,7 @@ from citescope.schemas import SOURCED_ARTICLES
 from citescope.sources.jsonio import read_jsonl, write_jsonl
 
 
-def _snapshots(spark: SparkSession, root: str) -> list[str]:
+def snapshots(spark: SparkSession, root: str) -> list[str]:
     jvm = spark.sparkContext._jvm
     base = jvm.org.apache.hadoop.fs.Path(root)
     fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -43,7 +43,7 @@ def publish(df: DataFrame, root: str) -> str:
 
 def current(spark: SparkSession, root: str) -> DataFrame:
     """The rows of the newest committed snapshot (empty when none)."""
-    snaps = _snapshots(spark, root)
+    snaps = snapshots(spark, root)
     if not snaps:
         return spark.createDataFrame([], SOURCED_ARTICLES)
     df = read_jsonl(spark, f"{root.rstrip('/')}/{snaps[-1]}", SOURCED_ARTICLES)
