@@ -64,3 +64,23 @@ def research_areas(works: DataFrame, k: int = 10, seed: int = 42) -> DataFrame:
             .groupBy("area").agg(F.array_sort(F.collect_list(F.struct("place", "word"))).alias("best")))
     named = areas.join(F.broadcast(best), "area").select("words", "area", F.col("best.word").alias("terms"))  # one row for each area
     return worded.join(named, "words", "left").select("doi", "title", "area", "terms")
+
+
+def emerging_institutions(final: DataFrame, areas: DataFrame, last_year: int) -> DataFrame:
+    """The institutions of each research area with their output and its growth, and their ranks by both.
+
+    areas is the result of research_areas. Works count once for each
+    institution. growth compares the works of last_year and the year before
+    with those of the two years before these.
+    """
+    year = F.nullif(F.regexp_extract("published_date", r"^\d{4}", 0), F.lit("")).cast("int")
+    works = (final.where("affiliation is not null and country is not null").groupBy("affiliation", "country", "doi").agg(F.min(year).alias("year"))
+             .join(areas.where("area is not null").select("doi", "area", "terms"), "doi"))
+    between = lambda first, last: F.count_if(F.col("year").between(first, last))
+    counts = (works.groupBy("area", F.col("affiliation").alias("institution"), "country")
+              .agg(F.first("terms").alias("terms"), F.count("*").alias("works"), between(last_year - 1, last_year).alias("recent_works"),
+                   between(last_year - 3, last_year - 2).alias("earlier_works"))
+              .withColumn("growth", F.col("recent_works") - F.col("earlier_works")))
+    rank = lambda by: F.row_number().over(Window.partitionBy("area").orderBy(F.desc(by), "institution", "country"))
+    return counts.select("area", "terms", "institution", "country", "works", "recent_works", "earlier_works", "growth",
+                         rank("works").alias("output_rank"), rank("growth").alias("growth_rank"))

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from citescope import schemas
 from citescope.operators import (areas, clustering, coupling, enrich, harvest, institutions, journals, leads, links,
-                                 people, quality, requests, variants, views)
+                                 people, quality, requests, sketches, variants, views)
 from citescope.plans.study import Study
 from citescope.sources import jsonio, store
+from citescope.sources.interim import kept
 from citescope.sources.landed import (malformed_bodies, read_landed, response_status,
                                       stored_usable_responses)
 
@@ -424,11 +425,25 @@ def institution_leads(spark: SparkSession, root: str) -> DataFrame:
 
 def research_areas(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Works of the final table grouped into k research areas by their titles."""
-    s = study(spark, root)
+    return _areas(study(spark, root), k)
+
+
+def _areas(s: Study, k: int) -> DataFrame:
     titles = harvest.records_by_doi(s.records).select("doi", F.col("record.title").alias("title"))
     return areas.research_areas(s.final.select("doi").distinct().join(titles, "doi", "left"), k, s.params.seed)
 
 
+def emerging_institutions(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The institutions of each research area by output and by growth."""
+    s = study(spark, root)
+    return areas.emerging_institutions(s.final, _areas(s, k), s.params.until_year)
+
+
+def mergeable_publication_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct works, institutions and authors for every span of years and journal, estimated from stored summaries."""
+    return sketches.publication_spans(kept(sketches.summaries(study(spark, root).final)))
+
+
 def journal_identities(spark: SparkSession, root: str) -> DataFrame:
     """Every ISSN with the journal it belongs to, and how that journal competes under all its ISSNs."""
     s = study(spark, root)
