@@ -51,3 +51,21 @@ def test_repairs_cost_the_least_and_are_legal(spark):
         spots = [text.index(r[3].replace("<|", "< |")) for r in own if r[3]]
         assert spots == sorted(spots)
     assert chat.repaired(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_rows_do_not_depend_on_partitions(spark, monkeypatch):
+    """One row for each made-up conversation, and the same pieces of the one that is too long, however the rows are dealt."""
+    monkeypatch.setattr(chat, "PIECE_CHARS", 3000)
+    rng = random.Random(8)
+    rows = [(c, t, rng.choice(["user", "assistant", None]), "é" * rng.randrange(9)) for c in range(40) for t in range(rng.randrange(1, 60))]
+    rows += [(77, t, rng.choice(["user", "assistant"]), "x" * rng.randrange(90)) for t in range(200)]
+    found = []
+    for parts in ("2", "8", "64"):
+        before = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+        try:
+            found.append(sorted(map(tuple, chat.repaired(spark.createDataFrame(rows, SCHEMA)).collect())))
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[1] == found[2]
+    assert [r[0] for r in found[0]][:40] == list(range(40)) and [r[1] for r in found[0][40:]] == [0, 1, 2]
