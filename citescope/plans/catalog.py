@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from citescope import schemas
 from citescope.operators import (areas, clustering, coupling, enrich, harvest, institutions, journals, leads, links,
-                                 people, quality, requests, sketches, variants, views)
+                                 people, quality, requests, sketches, variants, views, works)
 from citescope.plans.study import Study
 from citescope.sources import jsonio, store
 from citescope.sources.interim import kept
 from citescope.sources.landed import (malformed_bodies, read_landed, response_status,
                                       stored_usable_responses)
+from citescope.sources.layout import laid_out
 
 
 def study(spark: SparkSession, root: str) -> Study:
@@ -458,3 +459,9 @@ def author_identities(spark: SparkSession, root: str) -> DataFrame:
 def coupled_articles(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of base articles with similar reference lists."""
     return coupling.coupled_articles(study(spark, root).links)
+
+
+def work_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """One flat record for each work, stored by DOI so that joins on it need no shuffle of this table."""
+    s = study(spark, root)
+    return laid_out(works.work_catalog(s.records, s.venues, s.links), "work_catalog", "doi")

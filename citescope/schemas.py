@@ -76,6 +76,7 @@ AUTHORSHIP = StructType([
 WORK_RECORD_BODY = StructType([
     StructField("doi", StringType()),
     StructField("title", StringType()),
+    StructField("publication_year", IntegerType()),
     StructField("open_access", MapType(StringType(), StringType())),
     StructField("host_venue", StructType([
         StructField("display_name", StringType()),
