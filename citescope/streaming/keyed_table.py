@@ -1,32 +1,27 @@
-"""A keyed result table that a streaming job merges each micro-batch into.
-
-The table holds one row per key. Every merge writes a complete new version
-folder `v=<batch id>` and readers take the newest version with a `_SUCCESS`
-marker, so:
-
-- a merge that stops half-way is never read;
-- replaying a micro-batch after a restart rewrites the same version from the
-  same previous version, so the merge is idempotent and the sink is
-  exactly-once together with the stream's checkpoint;
-- only the rows whose keys occur in the micro-batch are combined; the rest
-  of the table is copied through a left-anti join on the keys, which AQE
-  turns into a broadcast join when the batch's keys are small.
-
-On a table format with MERGE INTO the same combine function would be the
-body of the merge; plain Parquet versions keep the library free of extra
-jars.
+"""A keyed result table that a streaming job adds each micro-batch to.
+
+A micro-batch is reduced to partial rows, which `fold` can put together with
+those of other batches in any order: least and greatest values, sums and sets.
+Each batch only writes its own partial rows, so the work of a batch grows with
+the batch and not with the table. Readers fold them to one row per key, and
+after every `fold_every` batches the folded table is stored, so that readers
+never meet more than that many folders of partial rows.
+
+- A write that stops half-way has no `_SUCCESS` marker and is never read.
+- A micro-batch replayed after a restart replaces its own folder, and a stored
+  table names the last batch it holds, so nothing is counted twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from citescope.sources.jsonio import path_exists
+from citescope.sources.jsonio import committed
 
-PREFIX = "v="
+BATCH, FOLDED = "batch=", "folded="
 
 
 def _fs(spark: SparkSession, path: str):
@@ -36,63 +31,54 @@ def _fs(spark: SparkSession, path: str):
 
 
 class KeyedTable:
-    """One row per `keys`, stored as versioned Parquet folders under `path`."""
+    """Partial rows of `schema` under `path`; `fold` makes one row per key of them."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType,
+                 fold: Callable[[DataFrame], DataFrame], fold_every: int = 16):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
-        self.keys = list(keys)
-        self._written: list[int] = []
+        self.fold = fold
+        self.fold_every = fold_every
+        self._written: list[str] = []
 
-    def versions(self) -> list[int]:
-        """Committed versions, oldest first."""
+    def _folders(self, kind: str) -> dict[int, str]:
+        """The finished folders of one kind by the batch they are named for."""
         base, fs = _fs(self.spark, self.path)
-        if not fs.exists(base):
-            return []
-        out = []
-        for st in fs.listStatus(base):
-            name = st.getPath().getName()
-            if st.isDirectory() and name.startswith(PREFIX) and \
-                    path_exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                out.append(int(name[len(PREFIX):]))
-        return sorted(out)
-
-    def _version_path(self, version: int) -> str:
-        return f"{self.path}/{PREFIX}{version:012d}"
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The newest committed version (older than `before` when given);
-        an empty typed table when there is none."""
-        vs = [v for v in self.versions() if before is None or v < before]
-        if not vs:
+        names = [st.getPath().getName() for st in fs.listStatus(base)] if fs.exists(base) else []
+        found = {int(n.removeprefix(kind)): f"{self.path}/{n}" for n in names if n.startswith(kind)}
+        return {n: found[n] for n in sorted(found) if committed(self.spark, found[n])}
+
+    def current(self) -> list[str]:
+        """The folders that together hold the table: the last folded one and the batches after it."""
+        folded = self._folders(FOLDED)
+        last = max(folded, default=-1)
+        return [folded[n] for n in folded if n == last] + [p for n, p in self._folders(BATCH).items() if n > last]
+
+    def read(self) -> DataFrame:
+        """One row per key; an empty typed table before the first batch."""
+        folders = self.current()
+        if not folders:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._version_path(vs[-1]))
-
-    def merge(self, updates: DataFrame, batch_id: int,
-              combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Write version `batch_id`: rows of keys absent from `updates` as
-        they were, and `combine(old_rows_of_those_keys, updates)` for the rest.
-
-        `combine` gets the old rows and the updates of the touched keys and
-        returns one row per key in the table's schema.
-        """
-        old = self.read(before=batch_id)
-        touched = updates.select(*self.keys).distinct()
-        kept = old.join(touched, self.keys, "left_anti")
-        merged = combine(old.join(touched, self.keys, "left_semi"), updates)
-        out = kept.unionByName(merged.select(*self.schema.fieldNames()))
-        out.write.mode("overwrite").parquet(self._version_path(batch_id))
-        self._written.append(batch_id)
-        self._drop_superseded()
-
-    def _drop_superseded(self) -> None:
-        """Remove versions this object wrote that two newer ones supersede.
-
-        Only folders written by this object in this run are removed; the one
-        before the newest stays for readers still scanning it.
-        """
-        while len(self._written) > 2:
-            v = self._written.pop(0)
-            p, fs = _fs(self.spark, self._version_path(v))
+        return self.fold(self.spark.read.schema(self.schema).parquet(*folders)).select(*self.schema.fieldNames())
+
+    def add(self, partial: DataFrame, batch_id: int) -> None:
+        """Store the partial rows of a micro-batch, in place of an earlier try at the same batch."""
+        self._write(partial.select(*self.schema.fieldNames()), BATCH, batch_id)
+        if (batch_id + 1) % self.fold_every == 0 and batch_id not in self._folders(FOLDED):
+            superseded = list(self._written)
+            self._write(self.read(), FOLDED, batch_id)
+            self._drop(superseded[:-self.fold_every])
+
+    def _write(self, rows: DataFrame, kind: str, batch_id: int) -> None:
+        path = f"{self.path}/{kind}{batch_id:012d}"
+        rows.write.mode("overwrite").parquet(path)
+        self._written.append(path)
+
+    def _drop(self, paths: list[str]) -> None:
+        """Remove folders that this object wrote and that a folded table replaced
+        a whole round of batches ago, so that readers who began before can finish."""
+        for path in paths:
+            p, fs = _fs(self.spark, path)
             fs.delete(p, True)
+            self._written.remove(path)

@@ -10,10 +10,10 @@ The stream drops landed copies by response_id in the state store (RocksDB
 when the session names it), so a copy arriving in any later micro-batch
 counts once. Each micro-batch is pre-aggregated per response group
 (key, mode, attempt, fetched_at) with a map-side partial aggregation, so
-the hot DOI never lands whole in one task, and then merged into a keyed
-table: a better (lower) response group replaces the stored one, the same
-group adds its counts, a worse one is ignored. The result therefore does
-not depend on the arrival order or on how files are split into batches.
+the hot DOI never lands whole in one task, and then added to a keyed table,
+where counts of the same response group are summed and the best (lowest)
+group of a key stands. The result therefore does not depend on the arrival
+order or on how files are split into batches.
 """
 
 from __future__ import annotations
@@ -47,34 +47,17 @@ def response_group_counts(rows: DataFrame) -> DataFrame:
     already dropped): its attempt, fetched_at and link counts."""
     value = related_value()
     filled = value.isNotNull() & (value != "")
-    groups = (rows.where(F.col("status") == 200)
-              .groupBy(*KEYS, "attempt", "fetched_at")
-              .agg(F.count_if(filled).alias("links"),
-                   F.count_if(filled & F.coalesce(has_doi(value), F.lit(False))).alias("doi_links")))
-    best = F.min_by(F.struct("attempt", "fetched_at", "links", "doi_links"),
-                    F.struct("attempt", "fetched_at"))
-    return (groups.groupBy(*KEYS).agg(best.alias("b"))
-            .select(*KEYS, "b.attempt", "b.fetched_at",
-                    F.col("b.links").cast("long").alias("links"),
-                    F.col("b.doi_links").cast("long").alias("doi_links")))
-
-
-def combine(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Merge stored and new best groups of the same keys."""
-    o = old.select(*KEYS, F.struct("attempt", "fetched_at").alias("og"),
-                   F.col("links").alias("ol"), F.col("doi_links").alias("od"))
-    n = new.select(*KEYS, F.struct("attempt", "fetched_at").alias("ng"),
-                   F.col("links").alias("nl"), F.col("doi_links").alias("nd"))
-    j = o.join(n, KEYS, "full_outer")
-    take_new = F.col("og").isNull() | (F.col("ng").isNotNull() & (F.col("ng") < F.col("og")))
-    same = F.col("og").isNotNull() & F.col("ng").isNotNull() & (F.col("ng") == F.col("og"))
-    group = F.when(take_new, F.col("ng")).otherwise(F.col("og"))
-    return j.select(
-        *KEYS, group["attempt"].alias("attempt"), group["fetched_at"].alias("fetched_at"),
-        F.when(take_new, F.col("nl")).when(same, F.col("ol") + F.col("nl"))
-         .otherwise(F.col("ol")).alias("links"),
-        F.when(take_new, F.col("nd")).when(same, F.col("od") + F.col("nd"))
-         .otherwise(F.col("od")).alias("doi_links"))
+    return best_groups(rows.where(F.col("status") == 200)
+                       .select(*KEYS, "attempt", "fetched_at", filled.cast("long").alias("links"),
+                               (filled & has_doi(value)).cast("long").alias("doi_links")))
+
+
+def best_groups(parts: DataFrame) -> DataFrame:
+    """The best response group of each key, its counts summed over `parts`."""
+    groups = parts.groupBy(*KEYS, "attempt", "fetched_at").agg(
+        *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("links", "doi_links")))
+    best = F.min_by(F.struct("attempt", "fetched_at", "links", "doi_links"), F.struct("attempt", "fetched_at"))
+    return groups.groupBy(*KEYS).agg(best.alias("b")).select(*KEYS, "b.*")
 
 
 def link_counts(links: DataFrame) -> DataFrame:
@@ -86,14 +69,14 @@ def run_link_counts(spark: SparkSession, source: str, home: str,
                     max_files_per_trigger: int | None = None) -> KeyedTable:
     """Process every file now in `source` and stop; a later call resumes
     from the checkpoint in `home` and only reads files it has not seen."""
-    table = KeyedTable(spark, f"{home}/table", STATE, KEYS)
+    table = KeyedTable(spark, f"{home}/table", STATE, best_groups)
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        table.merge(response_group_counts(batch), batch_id, combine)
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        table.add(response_group_counts(batch), batch_id)
 
     stream = (read_landed_stream(spark, source, LANDED["link_records"], max_files_per_trigger)
               .dropDuplicates(["response_id"]))
-    query = (stream.writeStream.foreachBatch(merge_batch)
+    query = (stream.writeStream.foreachBatch(add_batch)
              .option("checkpointLocation", f"{home}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()

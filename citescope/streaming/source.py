@@ -38,4 +38,4 @@ def stream_home(spark: SparkSession, job: str, source: str) -> str:
     """The folder under the session's checkpoint directory that holds a
     job's streaming checkpoint and result table for one source."""
     tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:16]
-    return f"{checkpoint_dir(spark)}/citescope/streams/{job}-{tag}"
+    return f"{checkpoint_dir(spark)}/citescope/keyed-streams/{job}-{tag}"

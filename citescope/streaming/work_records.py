@@ -13,7 +13,7 @@ the same table whatever order they arrive in:
 
 All three are idempotent, so a copy of a row changes nothing and the stream
 needs no deduplication state. Each micro-batch is reduced per key before it
-is merged into the keyed table.
+is added to the keyed table.
 """
 
 from __future__ import annotations
@@ -69,16 +69,11 @@ def record_state(rows: DataFrame) -> DataFrame:
                  F.array_sort(F.collect_set("attempt")).alias("attempts")))
 
 
-def combine(old: DataFrame, new: DataFrame) -> DataFrame:
-    o = old.select(*KEYS, *[F.col(c).alias(f"o_{c}") for c in ("usable", "latest", "attempts")])
-    n = new.select(*KEYS, *[F.col(c).alias(f"n_{c}") for c in ("usable", "latest", "attempts")])
-    empty = F.array().cast(ArrayType(IntegerType()))
-    return o.join(n, KEYS, "full_outer").select(
-        *KEYS,
-        F.least("o_usable", "n_usable").alias("usable"),
-        F.greatest("o_latest", "n_latest").alias("latest"),
-        F.array_sort(F.array_union(F.coalesce("o_attempts", empty),
-                                   F.coalesce("n_attempts", empty))).alias("attempts"))
+def fold_states(parts: DataFrame) -> DataFrame:
+    """One state row per request_key from those of several batches."""
+    return parts.groupBy(*KEYS).agg(
+        F.min("usable").alias("usable"), F.max("latest").alias("latest"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("attempts")))).alias("attempts"))
 
 
 def current_records(state: DataFrame) -> DataFrame:
@@ -101,13 +96,13 @@ def run_work_record_upsert(spark: SparkSession, source: str, home: str,
                            max_files_per_trigger: int | None = None) -> KeyedTable:
     """Process every file now in `source` and stop; a later call resumes
     from the checkpoint in `home`."""
-    table = KeyedTable(spark, f"{home}/table", STATE, KEYS)
+    table = KeyedTable(spark, f"{home}/table", STATE, fold_states)
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        table.merge(record_state(batch), batch_id, combine)
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        table.add(record_state(batch), batch_id)
 
     stream = read_landed_stream(spark, source, LANDED["work_records"], max_files_per_trigger)
-    query = (stream.writeStream.foreachBatch(merge_batch)
+    query = (stream.writeStream.foreachBatch(add_batch)
              .option("checkpointLocation", f"{home}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()

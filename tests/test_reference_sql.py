@@ -8,10 +8,11 @@ import pytest
 
 from citescope.plans import catalog
 from citescope.plans.reference_sql import all_sql
-from citescope.streaming import link_counts, work_records
+from citescope.streaming import link_counts, overdue, work_records
 from tests.conftest import LANDED, ODD, TINY
 
 QUERIES = {
+    "overdue_requests": overdue.stream_overdue_requests,
     "stream_link_counts": link_counts.stream_link_counts,
     "stream_work_record_upsert": work_records.stream_work_record_upsert,
 }

@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from citescope.sources.landed import read_landed
-from citescope.streaming import link_counts, work_records
-from tests.conftest import ODD, TINY
+from citescope.streaming import link_counts, overdue, work_records
+from citescope.streaming.keyed_table import KeyedTable
+from tests.conftest import LANDED, ODD, TINY, rows
 
 
 def _land_in_pieces(df, folder, pieces):
@@ -26,7 +27,7 @@ def test_link_counts_stream_equals_batch_and_resumes(spark, scratch):
         home = f"{scratch}/{root.rsplit('/', 1)[-1]}/home"
         table = link_counts.run_link_counts(spark, src, home, max_files_per_trigger=1)
         want = sorted(link_counts.link_counts(landed).collect())
-        assert len(table.versions()) >= 1
+        assert table.current()
         assert sorted(table.read().select(*link_counts.RESULT_COLS).collect()) == want
         again = link_counts.run_link_counts(spark, src, home, max_files_per_trigger=1)
         assert sorted(again.read().select(*link_counts.RESULT_COLS).collect()) == want
@@ -81,3 +82,39 @@ def test_failed_retry_never_replaces_a_usable_record(spark):
     df = spark.createDataFrame(rows, schema).withColumn("fetched_at", F.to_timestamp("fetched_at"))
     got = {r["request_key"]: tuple(r)[1:4] for r in work_records.work_record_upsert(df).collect()}
     assert got == {"10.1/a": (200, 2, 2), "10.1/b": (404, 2, None), "10.1/c": (None, 2, None)}
+
+
+def test_overdue_requests_in_any_order_and_after_a_restart(spark, scratch):
+    want = rows(overdue.stream_overdue_requests(spark, TINY))
+    assert want
+    for name in LANDED:
+        landed = read_landed(spark, TINY, name)
+        _land_in_pieces(landed.where("response_id % 3 > 0"), f"{scratch}/landed/{name}.parquet", 3)
+    overdue.watch_requests(spark, f"{scratch}/landed", f"{scratch}/home", max_files_per_trigger=1)
+    for name in LANDED:
+        read_landed(spark, TINY, name).where("response_id % 3 = 0").write.mode("append").parquet(f"{scratch}/landed/{name}.parquet")
+    table = overdue.watch_requests(spark, f"{scratch}/landed", f"{scratch}/home")
+    assert rows(overdue.overdue_requests(table.read())) == want
+
+
+def test_requests_are_due_a_week_after_their_first_failure(spark):
+    """Made-up responses: answered in time, on the last second, too late, never, and not due yet."""
+    landed = [(1, "a", 500, 1), (2, "a", 200, 3), (3, "b", None, 1), (4, "b", 200, 8), (5, "c", 404, 2), (5, "c", 404, 2),
+              (6, "c", 429, 12), (7, "c", 200, 11), (8, "c", 200, 20), (9, "d", 200, 9), (10, "d", 500, 1), (11, "e", 500, 14)]
+    df = spark.createDataFrame(landed, "response_id long, request_key string, status int, day int").selectExpr(
+        "response_id", "request_key", "status", "make_timestamp(2026, 3, day, 0, 0, 0) fetched_at",
+        "if(request_key = 'd' and status = 200, '{broken', '{}') body")
+    state = overdue.fold_responses(overdue.responses(df, "work_records"))
+    got = [(r.request_key, r.first_failed_at.day, r.due_at.day, r.failures, r.answered_at and r.answered_at.day)
+           for r in overdue.overdue_requests(state).orderBy("request_key").collect()]
+    assert got == [("c", 2, 9, 2, 11), ("d", 1, 8, 2, None)]
+
+
+def test_keyed_table_counts_a_replayed_batch_once(spark, scratch):
+    schema = spark.range(0).selectExpr("id k", "id n").schema
+    table = KeyedTable(spark, f"{scratch}/table", schema, lambda parts: parts.groupBy("k").agg(F.sum("n").alias("n")), fold_every=2)
+    assert table.read().count() == 0
+    for batch in (0, 1, 1, 2, 3, 3, 4, 4, 5, 6):
+        table.add(spark.range(batch, batch + 3).selectExpr("id k", "1L n"), batch)
+        assert len(table.current()) <= 2
+    assert rows(table.read()) == [(0, 1), (1, 2), (2, 3), (3, 3), (4, 3), (5, 3), (6, 3), (7, 2), (8, 1)]
