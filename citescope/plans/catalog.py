@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citescope import schemas
-from citescope.operators import (areas, clustering, coupling, enrich, harvest, institutions, journals, leads, links,
-                                 people, quality, requests, sketches, variants, views, works)
+from citescope.operators import (areas, clustering, communities, coupling, enrich, harvest, institutions, journals, leads,
+                                 links, people, quality, requests, sketches, variants, views, works)
 from citescope.plans.study import Study
 from citescope.sources import jsonio, store
 from citescope.sources.interim import kept
@@ -364,6 +364,11 @@ def cluster_collaboration(spark: SparkSession, root: str) -> DataFrame:
     return views.cluster_collaboration(clusters, s.coauthorship_edges)
 
 
+def collaboration_communities(spark: SparkSession, root: str) -> DataFrame:
+    """Communities of institutions that publish together more than with others."""
+    return communities.collaboration_communities(study(spark, root).coauthorship_edges)
+
+
 def journal_trend_by_year(spark: SparkSession, root: str) -> DataFrame:
     return views.journal_trend_by_year(study(spark, root).final)
 
