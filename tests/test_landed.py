@@ -37,6 +37,13 @@ def test_only_new_files_are_parsed(spark, scratch, monkeypatch):
     assert titles() == [("d", "d 40")] and parsed == [1, 1, 1, 1]
 
 
+def test_bodies_are_parsed_once(spark):
+    """One made-up response: neither the filter nor the record parses its body again."""
+    table = spark.createDataFrame([(1, "k", '{"doi": "a"}', 1, 200, dt.datetime(2026, 2, 2))], schemas.LANDED["work_records"]).repartition(1)
+    parsed = landed.parsed_responses(table, schemas.WORK_RECORD_BODY)
+    assert parsed._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+
+
 def test_json_of_another_shape_is_used(spark):
     """Made-up bodies: a field of an unexpected type is null, and the response counts all the same."""
     bodies = ['{"doi": "a", "host_venue": "text", "authorships": [{"author_position": "first"}]}', '{"doi": "b"}', "[1]", '{"doi": "c"', "", None]
