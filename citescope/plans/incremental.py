@@ -47,10 +47,13 @@ def _of(works: DataFrame, rows: DataFrame, how: str) -> DataFrame:
 
 
 def final_rows(s: Study, works: DataFrame) -> DataFrame:
-    """The final table's rows of the given works; the author flag is open."""
+    """The final table's rows of the given works; the author flag is open.
+
+    Only the records of these works go into the joins: where few works changed, few records are shuffled."""
+    records = s.records.join(works.select(F.col("doi").alias("request_key")).distinct(), "request_key", "left_semi")
     base = s.base_articles.withColumn("source_issn", F.lit(None).cast("string"))
-    competitors = harvest.flatten_authorships(_of(works, s.competitor_articles, "left_semi"), s.records, "source_issn")
-    base = harvest.flatten_authorships(_of(works, base, "left_semi"), s.records)
+    competitors = harvest.flatten_authorships(_of(works, s.competitor_articles, "left_semi"), records, "source_issn")
+    base = harvest.flatten_authorships(_of(works, base, "left_semi"), records)
     return enrich.final_database(competitors, base, s.links, s.titles, s.base_issn)
 
 

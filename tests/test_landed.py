@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from citescope import schemas
 from citescope.sources import landed
 from tests.conftest import rows
@@ -44,6 +46,17 @@ def test_bodies_are_parsed_once(spark):
     assert parsed._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
 
 
+def test_responses_usable_before_a_time(spark):
+    """Made-up responses: a late first attempt takes the place of an earlier second one."""
+    early, late = dt.datetime(2026, 2, 2), dt.datetime(2026, 3, 2)
+    found = [("a", 1, early), ("b", 2, early), ("b", 1, late), ("c", 1, late), ("d", 1, early), ("d", 2, late)]
+    table = spark.createDataFrame([(i, k, json.dumps({"doi": f"{k}{n}"}), n, 200, at) for i, (k, n, at) in enumerate(found)], schemas.LANDED["work_records"])
+    earlier, how = table.where(F.col("fetched_at") < late), (schemas.WORK_RECORD_BODY, ["request_key"])
+    then = landed.usable_before(landed.usable_responses(table, *how), earlier, *how, late)
+    assert rows(then.select("record.doi")) == [("a1",), ("b2",), ("d1",)]
+    assert rows(then) == rows(landed.usable_responses(earlier, *how))
+
+
 def test_json_of_another_shape_is_used(spark):
     """Made-up bodies: a field of an unexpected type is null, and the response counts all the same."""
     bodies = ['{"doi": "a", "host_venue": "text", "authorships": [{"author_position": "first"}]}', '{"doi": "b"}', "[1]", '{"doi": "c"', "", None]
