@@ -134,3 +134,10 @@ def test_coupled_articles_equal_all_pairs(spark, least):
     found = coupling.coupled_articles(spark.createDataFrame(links, "mode string, source_doi string, related_doi string"), least)
     want = [(a, b, len(x & y), len(x & y) / len(x | y)) for (a, x), (b, y) in combinations(sorted(lists.items()), 2) if len(x & y) / len(x | y) >= least]
     assert want and sorted(map(tuple, found.collect())) == sorted(want)
+
+
+def test_lists_that_met_too_rarely_are_not_compared(spark):
+    """Made-up lists of 40 works: a and b share four, c shares one with each."""
+    works = {0: range(40), 1: range(36, 76), 2: [0, 75, *range(100, 138)]}
+    lists = spark.createDataFrame([(i, [f"w{w:03}" for w in ws], len(ws)) for i, ws in works.items()], "id long, works array<string>, n int")
+    assert [tuple(r)[:2] for r in coupling.close_pairs(lists, 0.05).collect()] == [(0, 1)]
