@@ -38,6 +38,20 @@ def test_six_institutions(spark, block):
     assert scores == {2: 0.9608, 3: 0.6165, 4: 0.1905, 5: 0.0583}
 
 
+def test_a_block_is_compared_with_several_at_once(spark, monkeypatch):
+    """Made-up points in about six blocks: each gets one row of sums, not one for each block."""
+    plain = clustering.distance_sums
+
+    def whole(scored, others):
+        assert len(others) == 12
+        return plain(scored, others)
+
+    monkeypatch.setattr(clustering, "distance_sums", whole)
+    assigned = _assigned(spark, [("r", [i / 12, 0.0, 0.0, 0.0], 1, {2: int(i > 5)}) for i in range(12)])
+    found = clustering.silhouette_by_region(assigned, dataclasses.replace(StudyParams(), silhouette_block=2)).collect()
+    assert [(r.k, r.scored, r.points) for r in found] == [(2, 12, 12)]
+
+
 def _partitions(n, k):
     """Every way to label n points with exactly k labels, in order of first use."""
     def grow(labels):
