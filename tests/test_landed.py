@@ -8,6 +8,8 @@ import json
 from pyspark.sql import functions as F
 
 from citescope import schemas
+from citescope.config import StudyParams
+from citescope.plans.study import Study
 from citescope.sources import landed
 from tests.conftest import rows
 
@@ -65,3 +67,29 @@ def test_json_of_another_shape_is_used(spark):
     assert rows(found.select("request_key", "record.doi", "record.host_venue", "record.authorships.author_position")) == [
         ("k0", "a", None, ["first"]), ("k1", "b", None, None), ("k2", None, None, None)]
     assert rows(landed.malformed_bodies(table, schemas.WORK_RECORD_BODY)) == [(f"k{i}", int(i > 2)) for i in range(6)]
+
+
+def test_one_file_of_pages_is_parsed_by_all_cores(spark, scratch):
+    schema, at = schemas.LANDED["work_pages"], dt.datetime(2026, 2, 2)
+    found = [{"response_id": i, "request_key": "1234-5678", "page": i, "attempt": 1, "status": 200, "fetched_at": at, "body": "{}"} for i in range(50)]
+    spark.createDataFrame([tuple(r[c] for c in schema.names) for r in found], schema).coalesce(1).write.parquet(f"{scratch}/work_pages.parquet")
+    pages = landed.read_landed(spark, scratch, "work_pages")
+    dealt = landed.spread(pages)
+    assert dealt.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism and rows(dealt) == rows(pages)
+
+
+def test_journals_need_only_records_of_works_without_a_venue(spark, scratch, monkeypatch):
+    parsed = []
+    plain = landed.parsed_responses
+    monkeypatch.setattr(landed, "parsed_responses", lambda df, schema: parsed.append(df.count()) or plain(df, schema))
+    schema, at = schemas.LANDED["work_records"], dt.datetime(2026, 2, 2)
+    found = [{"response_id": i, "request_key": f"10.1/{i}", "attempt": 1, "status": 200, "fetched_at": at,
+              "body": json.dumps({"host_venue": {"display_name": f"host {i}", "issn_l": f"0000-000{i}"}})} for i in range(4)]
+    spark.createDataFrame([tuple(r[c] for c in schema.names) for r in found], schema).write.parquet(f"{scratch}/work_records.parquet")
+    study = Study(spark, scratch, StudyParams(base_issn="1234-5678"), persist=False)
+    study.links = spark.createDataFrame([("citations", "10.1/9", f"10.1/{i}") for i in (0, 1, 2, 2)], "mode string, source_doi string, related_doi string")
+    study.venues = spark.createDataFrame([("10.1/0", {"message": {"container-title": ["venue 0"], "ISSN": ["1111-1111"]}}), ("10.1/1", {"message": {"container-title": [], "ISSN": None}})],
+                                         "request_key string, record struct<message: struct<`container-title`: array<string>, ISSN: array<string>>>")
+    assert rows(study.journal_map.select("doi", "journal", "issn")) == [
+        ("10.1/0", "venue 0", "1111-1111"), ("10.1/1", "host 1", "0000-0001"), ("10.1/2", "host 2", "0000-0002")]
+    assert parsed == [2]
