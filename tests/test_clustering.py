@@ -3,6 +3,8 @@ are recovered, small regions fall back, and repartitioning changes nothing."""
 
 from __future__ import annotations
 
+import pandas as pd
+
 from citescope.config import StudyParams
 from citescope.operators import clustering
 
@@ -53,3 +55,12 @@ def test_minmax_scaling_sends_constant_feature_to_zero(spark):
     assert {r["region"] for r in scaled} == {"High-Income Research Countries"}
     assert max(r["publications"] for r in scaled) == 1.0
     assert min(r["publications"] for r in scaled) == 0.0
+
+
+def test_points_are_summed_up_by_their_nearest_centroid():
+    """A point halfway between two centroids belongs to the first of them, and other regions have no part in a fit."""
+    points = pd.DataFrame([("R", 2, 0.0, 0, 0, 0), ("R", 1, 0.5, 0, 0, 0), ("R", 3, 1.0, 0, 0, 1), ("S", 9, 0.0, 0, 0, 0)],
+                          columns=["region", "w", *clustering.FEATURES])
+    cents = {("R", 2): [(0.0, 0, 0, 0), (1.0, 0, 0, 0)], ("R", 3): [(0.0, 0, 0, 0), (9.0, 9, 9, 9), (1.0, 0, 0, 1)]}
+    assert [tuple(r) for r in clustering.cluster_sums(points, cents).itertuples(index=False)] == [
+        ("R", 2, 0, 3, 0.5, 0, 0, 0), ("R", 2, 1, 3, 3, 0, 0, 3), ("R", 3, 0, 3, 0.5, 0, 0, 0), ("R", 3, 2, 3, 3, 0, 0, 3)]
