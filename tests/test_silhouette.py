@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import dataclasses
 import random
+import tracemalloc
 from math import dist
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from citescope.config import StudyParams
@@ -100,3 +103,18 @@ def test_weighted_points_against_a_plain_loop(spark, block, sample):
             b = min(m for c, m in mean.items() if c != label)
             total += 0 if size[label] == 1 else w * (b - mean[label]) / max(mean[label], b)
         assert r.scored == len(own) and abs(r.score - total / r.points) < 1e-9
+
+
+def test_distances_of_two_blocks_take_little_memory():
+    """The distances of 1,500 points to 4,000 others would take 48 MB at once."""
+    draw = np.random.default_rng(3)
+    x, y = (pd.DataFrame(draw.random((n, 4)), columns=clustering.FEATURES).assign(region="R", pid=range(n)) for n in (1500, 4000))
+    label = draw.integers(0, 2, len(y))
+    others = y.assign(w=1, ks=[[2]] * len(y), labels=[[int(c)] for c in label])
+    tracemalloc.start()
+    sums = clustering.distance_sums(x, others)["sums"]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8e6
+    far = [dist(x.loc[1400, clustering.FEATURES], p) for p in y[clustering.FEATURES].to_numpy()]
+    assert np.allclose(sums[1400][1:], [sum(d for d, c in zip(far, label) if c == own) for own in (0, 1)])
