@@ -6,7 +6,8 @@ import random
 from collections import Counter
 from itertools import combinations
 
-from citescope.operators.communities import collaboration_communities
+from citescope.operators.communities import _changed, _summed, collaboration_communities
+from citescope.operators.views import coauthorship_edges, coauthorship_links
 from citescope.plans import catalog
 from tests.conftest import TINY
 
@@ -66,3 +67,25 @@ def test_landed_network_and_no_edges(spark):
     rows = catalog.collaboration_communities(spark, TINY).collect()
     assert {tuple(r[:2]) for r in rows} == {tuple(r[i:i + 2]) for r in edges.collect() for i in (0, 2)}
     assert collaboration_communities(edges.limit(0)).count() == 0
+
+
+def test_numbered_links_give_the_same_communities(spark):
+    draw = random.Random(3)
+    rows = [(f"10.1/{w}", f"u{i}", "XX", "2024-01-01") for w in range(60) for i in draw.sample(range(w % 4 * 10, w % 4 * 10 + 12), 4)]
+    final = spark.createDataFrame([*rows, ("10.1/alone", "a", "XX", "2024-01-01")], "doi string, affiliation string, country string, published_date string")
+    edges = Counter(pair for w in range(60) for pair in combinations(sorted({r[1] for r in rows if r[0] == f"10.1/{w}"}), 2))
+    for block_rows in (256, 2):
+        named = coauthorship_edges(final, block_rows)
+        assert {(r.a_institution, r.b_institution): r.works for r in named.collect()} == edges
+        assert sorted(collaboration_communities(*coauthorship_links(final, block_rows)).collect()) == sorted(collaboration_communities(named).collect())
+
+
+def test_links_of_moved_nodes_keep_the_sums_right(spark):
+    """Nodes 1 and 2 leave their groups; the changed sums equal those of all links."""
+    draw = random.Random(4)
+    pairs = {pair: draw.randint(1, 9) for pair in combinations(range(8), 2) if draw.random() < 0.6}
+    links = spark.createDataFrame([(*way, works) for (a, b), works in pairs.items() for way in ((a, b), (b, a))], "a int, b int, works long")
+    before, after = [0, 0, 0, 3, 3, 3, 6, 6], [0, 3, 6, 3, 3, 3, 6, 6]
+    sums = lambda group: _summed(links.join(spark.createDataFrame(list(enumerate(group)), "b int, to int"), "b"))
+    moved = spark.createDataFrame([(n, before[n], after[n]) for n in (1, 2)], "node int, before int, group int")
+    assert sorted(_changed(sums(before), links, moved).collect()) == sorted(sums(after).collect())
